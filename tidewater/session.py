@@ -7,7 +7,6 @@ gets a fresh private folder so that nothing is ever written to a fixed local pat
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,14 +54,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint folder for one run of one job."""
+    """A new, unique (not yet existing) folder path under the checkpoint folder for one run of one job."""
     base = ensure_checkpoint_dir(spark)
-    path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df):
