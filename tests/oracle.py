@@ -25,9 +25,10 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        if math.isinf(v):
+        if math.isinf(v) or v == 0:
             return v
-        return round(v, digits)
+        # compare at ``digits`` significant digits (and ignore noise below 1e-9 in absolute terms)
+        return 0.0 if abs(v) < 1e-9 else float(f"{v:.{digits}g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "isoformat"):
@@ -37,7 +38,7 @@ def _norm(v, digits: int):
     return v
 
 
-def rows_equal(spark_rows, duck_rows, digits: int = 6) -> tuple[bool, str]:
+def rows_equal(spark_rows, duck_rows, digits: int = 9) -> tuple[bool, str]:
     a = sorted((tuple(_norm(x, digits) for x in r) for r in spark_rows), key=repr)
     b = sorted((tuple(_norm(x, digits) for x in r) for r in duck_rows), key=repr)
     if len(a) != len(b):
@@ -48,7 +49,7 @@ def rows_equal(spark_rows, duck_rows, digits: int = 6) -> tuple[bool, str]:
     return True, ""
 
 
-def check(spark_df, sql: str, root: str, digits: int = 6):
+def check(spark_df, sql: str, root: str, digits: int = 9):
     con = duck(root)
     expected = con.execute(sql).fetchall()
     got = [tuple(r) for r in spark_df.collect()]

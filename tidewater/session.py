@@ -7,6 +7,7 @@ gets a fresh private folder so that nothing is ever written to a fixed local pat
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -67,3 +68,37 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs that run pandas functions on executors pickle references to this package's
+    functions; the executors need the package on their path. This zips the package and
+    adds it with ``addPyFile``, as ``--py-files`` would.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tidewater-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "tidewater"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
+def spread(df):
+    """Spread rows round-robin over all cores before CPU-heavy Python work on them.
+
+    Such inputs are small in bytes but expensive per row, so adaptive execution would merge
+    their shuffle partitions into one task; a repartition with an explicit count is kept.
+    """
+    n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    return df.repartition(n)
