@@ -79,12 +79,12 @@ def test_token_overlap_ties_and_threshold(spark):
     gz = gz.select("address", tx.address_key("address").alias("key"), "first_civic_id", F.lit(1).alias("zone_id"),
                    F.lit("z").alias("zone_name"), F.lit(1).alias("municipio"), F.lit(45.0).alias("lat"),
                    F.lit(9.0).alias("lon"))
-    q = spark.createDataFrame([(1, "via roma 11"), (2, "via roma"), (3, "via verdi 12")], "qid long, address string")
+    q = spark.createDataFrame([(1, "via roma 11"), (2, "via roma"), (3, "via bianchi 11")], "qid long, address string")
     q = q.withColumn("key", tx.address_key("address"))
     got = {r.qid: (r.matched_address, round(r.score, 6)) for r in linkage.token_overlap_match(q, gz).collect()}
     assert got[1] == ("via roma 10", 0.8)
     assert got[2] == ("via roma 10", 1.0)
-    assert 3 not in got  # 'via verdi 12' against 'via verdi 11' scores exactly 0.6
+    assert 3 not in got  # best is "via verdi 11": via + 11 = 1.5 of 2.5, exactly 0.6
 
 
 def test_spelling_corrections(spark):
