@@ -63,17 +63,18 @@ def vote_match(faces: DataFrame, photos: DataFrame, baseline: DataFrame, toleran
                       F.coalesce(F.col("best_share") > F.lit(share), F.lit(False)).alias("matched"))
 
 
-def sequential_index(df: DataFrame, order: str, name: str = "seq") -> DataFrame:
-    """Number rows 0, 1, 2 … in ``order`` without moving them all into one task.
+def sequential_index(df: DataFrame, order, name: str = "seq") -> DataFrame:
+    """Number rows 0, 1, 2 … in ``order`` (a column name or a list of columns) without one big task.
 
-    Rows are range-partitioned on the order column; each partition's row count gives its
-    offset (a table with one row per partition), and rows are numbered within partitions.
+    Rows are range-partitioned on the ordering; each partition's row count gives its offset
+    (a table with one row per partition), and rows are numbered within their partition.
     """
+    cols = [F.col(order)] if isinstance(order, str) else [F.col(c) if isinstance(c, str) else c for c in order]
     n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    parted = df.repartitionByRange(n, order).withColumn("_pid", F.spark_partition_id())
+    parted = df.repartitionByRange(n, *cols).withColumn("_pid", F.spark_partition_id())
     counts = parted.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
-    local = F.row_number().over(Window.partitionBy("_pid").orderBy(order)) - 1
+    local = F.row_number().over(Window.partitionBy("_pid").orderBy(*cols)) - 1
     return (parted.withColumn("_local", local).join(F.broadcast(offsets), "_pid")
             .withColumn(name, (F.col("_off") + F.col("_local")).cast("long")).drop("_pid", "_local", "_off"))
 
