@@ -79,3 +79,14 @@ SELECT post_id, ids || list_transform(range(150 - len(ids)), lambda i: 0) AS ids
        CAST(n_tokens AS INTEGER)
 FROM m
 """
+
+PHOTO_LEDGER_SQL = f"""
+WITH v(photo_id, path, n_faces, best_share, matched) AS ({FACE_VOTE_MATCH_SQL}),
+s AS (SELECT photo_id, max(CASE status WHEN 'unreadable' THEN 2 WHEN 'no_face' THEN 1 ELSE 0 END) AS s
+      FROM photo_faces GROUP BY photo_id)
+SELECT v.path, v.photo_id,
+       CASE WHEN s.s = 2 THEN 'unreadable' WHEN s.s = 1 AND v.n_faces = 0 THEN 'no_face'
+            WHEN v.matched THEN 'matched' ELSE 'not_matched' END,
+       v.best_share
+FROM v LEFT JOIN s USING (photo_id)
+"""
