@@ -142,13 +142,13 @@ def _msle(p, t, ly):
 
 
 def fit_logistic(t: np.ndarray, y: np.ndarray, seed: int, n_random: int = 100, warm: np.ndarray | None = None,
-                 iters: int = 60) -> tuple[np.ndarray, float]:
+                 iters: int = 60, polish_iters: int = 200) -> tuple[np.ndarray, float]:
     """Bounded four-parameter logistic fit minimising mean squared log error.
 
     Bounds: M in [1, 10·max y], beta in [0, 5], alpha in [0, 1000], c in [0, 100]. Starts are
     ``n_random`` seeded uniform draws within the bounds, a small grid around the data's scale
-    and the optional ``warm`` parameters; each is refined by Levenberg–Marquardt and the one
-    with the lowest log error wins.
+    and the optional ``warm`` parameters; each is refined by Levenberg–Marquardt, the three
+    best are polished further, and the one with the lowest log error wins.
     """
     t = np.asarray(t, dtype=np.float64)
     y = np.asarray(y, dtype=np.float64)
@@ -166,7 +166,16 @@ def fit_logistic(t: np.ndarray, y: np.ndarray, seed: int, n_random: int = 100, w
     if warm_ok:
         starts.append(np.asarray(warm, dtype=np.float64).reshape(1, 4))
     P = np.clip(np.vstack(starts), lo, hi)
-    lam = np.full(len(P), 1e-2)
+    P, cost, lam = _levenberg_marquardt(P, t, ly, lo, hi, np.full(len(P), 1e-2), iters)
+    # second phase: polish the three best starts until they stop improving
+    top = np.argsort(cost)[:3]
+    P, cost, _ = _levenberg_marquardt(P[top], t, ly, lo, hi, lam[top], polish_iters, patience=6)
+    best = int(np.nanargmin(cost))
+    return P[best], float(cost[best])
+
+
+def _levenberg_marquardt(P, t, ly, lo, hi, lam, iters, patience: int = 3):
+    """Projected Levenberg–Marquardt steps on the log residuals for every start at once."""
     cost = _msle(P, t, ly)
     stall = 0
     for _ in range(iters):
@@ -187,19 +196,15 @@ def fit_logistic(t: np.ndarray, y: np.ndarray, seed: int, n_random: int = 100, w
         step = np.nan_to_num(step, nan=0.0, posinf=0.0, neginf=0.0)
         trial = np.clip(P + step, lo, hi)
         new_cost = _msle(trial, t, ly)
-        cost_before = cost
         better = new_cost < cost
+        gain = float(np.max(np.where(better, (cost - new_cost) / np.maximum(cost, 1e-300), 0.0)))
         P = np.where(better[:, None], trial, P)
         cost = np.where(better, new_cost, cost)
-        lam = np.where(better, lam / 3.0, lam * 4.0)
-        lam = np.clip(lam, 1e-12, 1e12)
-        gain = np.max(np.where(better, (cost_before - new_cost) / np.maximum(cost_before, 1e-300), 0.0)) \
-            if better.any() else 0.0
+        lam = np.clip(np.where(better, lam / 3.0, lam * 4.0), 1e-12, 1e12)
         stall = stall + 1 if gain < 1e-10 else 0
-        if stall >= 3:
+        if stall >= patience:
             break
-    best = int(np.nanargmin(cost))
-    return P[best], float(cost[best])
+    return P, cost, lam
 
 
 def r_squared(p: np.ndarray, t: np.ndarray, y: np.ndarray) -> float | None:

@@ -81,7 +81,10 @@ def park_centres(features: DataFrame, min_area: float = 10000.0, name_part: str
     """Large parks with their area and the mean vertex of the outline (closing vertex included)."""
     ring = F.col("rings")[0]
     n = F.size(ring)
-    mean_of = lambda i: F.aggregate(ring, F.lit(0.0), lambda acc, v: acc + v[i]) / n
+
+    def mean_of(i: int):
+        return F.aggregate(ring, F.lit(0.0), lambda acc, v: acc + v[i]) / n
+
     parks = features.where((F.col("layer") == "park") & (F.col("properties.area_sqm") > min_area)
                            & F.col("properties.name").contains(name_part)
                            & F.col("rings").isNotNull() & (F.size("rings") > 0)
