@@ -56,6 +56,9 @@ def exact_geocode(cards: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
     ``cards`` has card_id and address (street phrase).
     """
+    # written once so the filter below cannot be pushed under the phrase extraction and
+    # evaluate it a second time
+    cards = materialize(cards.select("card_id", "address"))
     keyed = (cards.where(F.col("address").isNotNull() & (F.col("address") != ""))
              .select("card_id", tx.address_key("address").alias("key")))
     entries = gazetteer_by_key(gazetteer)
@@ -216,6 +219,9 @@ def geocode_cards(cards: DataFrame, gazetteer: DataFrame, spelling: bool = True,
     matched_address, method, score, zone_id, zone_name, municipio, lat, lon; audit has one
     row per input row with the original address, the choice, its score and drop reason.
     """
+    # the addresses are written once first, so the filter cannot be pushed under an upstream
+    # phrase extraction and evaluate it a second time
+    cards = materialize(cards.select(id_col, "address"))
     rows = materialize(cards.where(F.col("address").isNotNull() & (F.col("address") != ""))
                        .select(id_col, "address", tx.address_key("address").alias("key"),
                                query_number().alias("_qn")))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import text as tx
+from tidewater.session import materialize
 
 ETL_COLUMNS = ["card_id", "url", "fetched_at", "search_url", "price", "old_price", "auction", "discount",
                "area", "price_per_sqm", "rooms", "baths", "floor", "guaranteed", "condition_band",
@@ -47,7 +48,7 @@ def address_keys(listings: DataFrame) -> DataFrame:
 
 def split_street_numbers(listings: DataFrame) -> DataFrame:
     """Street name without digits and house number, for cards with a street phrase."""
-    phrased = street_phrases(listings).where(F.col("address").isNotNull())
+    phrased = materialize(street_phrases(listings)).where(F.col("address").isNotNull())
     return phrased.select("card_id", tx.street_name("address").alias("street"),
                           tx.street_number("address").alias("number"))
 

@@ -63,7 +63,7 @@ def exact_geocode(spark: SparkSession, root: str) -> DataFrame:
 
 def spelling_correction(spark: SparkSession, root: str) -> DataFrame:
     """Unknown street-phrase tokens, their one-edit correction and the cards they affect."""
-    keys = listings.address_keys(Tables(spark, root).listings).where(F.col("key") != "")
+    keys = materialize(listings.address_keys(Tables(spark, root).listings)).where(F.col("key") != "")
     observed = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n_rows"))
     return linkage.spelling_corrections(observed, gazetteer(spark, root))
 
