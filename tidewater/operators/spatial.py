@@ -273,15 +273,43 @@ def crime_features(points: DataFrame, incidents: DataFrame, id_col: str) -> Data
 
 def location_features(points: DataFrame, id_col: str, stores: DataFrame, metros: DataFrame, parks: DataFrame,
                       schools: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Every location feature for points (id_col, lat, lon), one row per point."""
+    """Every location feature for points (id_col, lat, lon), one row per point.
+
+    The nearest store of each brand, metro stop, park and school of each grade come from one
+    multi-category nearest search (one level loop for all layers); store and crime counts
+    come from one cube join each.
+    """
     pts = materialize(points.select(id_col, "lat", "lon").distinct())
-    metro = metro_features(pts, metros.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()), id_col)
+    none = F.lit(None).cast("string")
+    layers = [
+        stores.select("feature_id", F.concat(F.lit("store:"), F.col("brand")).alias("cat"), "lat", "lon",
+                      none.alias("name"), none.alias("lines"), F.lit(None).cast("double").alias("area_sqm")),
+        metros.select("feature_id", F.lit("metro").alias("cat"), "lat", "lon", "name", "lines",
+                      F.lit(None).cast("double").alias("area_sqm")),
+        parks.select("feature_id", F.lit("park").alias("cat"), "lat", "lon", "name", none.alias("lines"),
+                     "area_sqm"),
+        schools.select("feature_id", F.concat(F.lit("school:"), F.col("grade")).alias("cat"), "lat", "lon",
+                       none.alias("name"), none.alias("lines"), F.lit(None).cast("double").alias("area_sqm")),
+    ]
+    places = materialize(reduce(DataFrame.unionByName, layers))
+    cats = ([f"store:{b}" for b in STORE_BRANDS] + ["metro", "park"]
+            + [f"school:{g}" for g in SCHOOL_GRADES])
+    near = nearest_place(pts, places, id_col, "feature_id", carry=("name", "lines", "area_sqm"),
+                         category="cat", categories=cats)
+
+    def pick(cat: str, col: str):
+        return F.max(F.when(F.col("cat") == cat, F.col(col)))
+
+    wide = near.groupBy(id_col).agg(
+        *[pick(f"store:{b}", "dist").alias(f"dist_{b}") for b in STORE_BRANDS],
+        pick("metro", "name").alias("metro_name"), pick("metro", "lines").alias("metro_lines"),
+        pick("metro", "dist").alias("dist_metro"),
+        pick("park", "area_sqm").alias("park_area"), pick("park", "dist").alias("dist_park"),
+        pick("school:Scuola secondaria di secondo grado", "dist").alias("dist_school"))
+    wide = row_argmin(wide, {f"dist_{b}": b for b in STORE_BRANDS}, "dist_min_store", "nearest_brand")
     parts = [
-        store_features(pts, stores, id_col),
+        wide,
         store_counts(pts, stores, id_col),
-        metro.drop("line_first", "line_last"),
-        park_features(pts, parks, id_col),
-        school_features(pts, schools, id_col).select(id_col, F.col("dist_secondaria_2").alias("dist_school")),
         crime_features(pts, incidents, id_col),
         pts.select(id_col, distance_to_centre(pts).alias("dist_centre")),
     ]
