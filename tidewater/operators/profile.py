@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import materialize
+
 SELECT_LIMIT = 50_000
 BUCKETS = 1024
 
@@ -230,3 +232,56 @@ def page_of(df: DataFrame, order: list[Column], page: int, size: int) -> DataFra
     top = df.orderBy(*order).limit(page * size)
     w = Window.orderBy(*order)
     return top.withColumn("pos", F.row_number().over(w).cast("long")).where(F.col("pos") > (page - 1) * size)
+
+
+def grouped_percentile(df: DataFrame, group: str, col: str, p: float, rounds: int = 3) -> DataFrame:
+    """Exact percentile (linear interpolation) of ``col`` per ``group``, without buffering a group.
+
+    For each group and each of the two ranks around the percentile position, a few rounds of
+    per-group histograms (groups × buckets counts) narrow the value range to one bucket; the
+    few values left are ranked with a window. Returns (group, value).
+    """
+    x = F.col(col).cast("double")
+    vals = df.select(group, x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
+    stats = vals.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+    pos = (F.col("n") - 1) * F.lit(p)
+    targets = stats.select(group, "n", "lo", "hi", pos.alias("pos"), F.explode(F.array(
+        F.floor(pos).cast("long"), F.ceil(pos).cast("long"))).alias("k")).dropDuplicates([group, "k"])
+    state = targets.select(group, "k", "lo", "hi", F.lit(0).cast("long").alias("below"))
+    cand_filter = None
+    for _ in range(rounds):
+        w = (F.col("hi") - F.col("lo")) / F.lit(BUCKETS)
+        bucket = F.when(w > 0, F.least(F.floor((F.col("x") - F.col("lo")) / w), F.lit(BUCKETS - 1))) \
+            .otherwise(F.lit(0)).cast("int")
+        cand = vals.join(state, group).where((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
+        if cand_filter is not None:
+            cand = cand.where(cand_filter)
+        hist = cand.groupBy(group, "k", "lo", "hi", "below", bucket.alias("b")).agg(F.count(F.lit(1)).alias("c"))
+        run = Window.partitionBy(group, "k").orderBy("b")
+        hist = hist.withColumn("cum", F.sum("c").over(run.rowsBetween(Window.unboundedPreceding, 0)))
+        hit = hist.where((F.col("below") + F.col("cum") - F.col("c") <= F.col("k")) & (F.col("below") + F.col("cum")
+                                                                                        > F.col("k")))
+        width = (F.col("hi") - F.col("lo")) / F.lit(BUCKETS)
+        state = hit.select(group, "k", "lo", "hi", "b", (F.col("below") + F.col("cum") - F.col("c")).alias("below"),
+                           width.alias("w"))
+        # the next round keeps the chosen bucket, expressed with this round's bounds
+        state = state.select(group, "k", F.col("lo").alias("lo0"), F.col("w").alias("w0"), F.col("b").alias("b0"),
+                             "below",
+                             (F.col("lo") + F.col("b") * F.col("w")).alias("lo"),
+                             F.when(F.col("w") > 0, F.col("lo") + (F.col("b") + 1) * F.col("w"))
+                             .otherwise(F.col("hi")).alias("hi"))
+        state = materialize(state)
+        cand_filter = (F.when(F.col("w0") > 0, F.least(F.floor((F.col("x") - F.col("lo0")) / F.col("w0")),
+                                                        F.lit(BUCKETS - 1))).otherwise(F.lit(0)) == F.col("b0"))
+        state_cols = [group, "k", "lo", "hi", "below", "lo0", "w0", "b0"]
+        state = state.select(*state_cols)
+    # rows left in each (group, k) candidate set are few; rank them exactly
+    cand = vals.join(state, group).where(cand_filter & (F.col("x") >= F.col("lo0")))
+    rn = F.row_number().over(Window.partitionBy(group, "k").orderBy("x")) - 1
+    kth = (cand.withColumn("_r", rn).where(F.col("below") + F.col("_r") == F.col("k"))
+           .select(group, "k", F.col("x").alias("v")))
+    joined = targets.join(kth, [group, "k"])
+    lo_v = F.min_by("v", "k")
+    hi_v = F.max_by("v", "k")
+    frac = F.first("pos") - F.floor(F.first("pos"))
+    return joined.groupBy(group).agg((lo_v + (hi_v - lo_v) * frac).alias("value"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import text as tx
-from tidewater.operators import linkage, listings, spatial
+from tidewater.operators import linkage, listings, profile, spatial
 from tidewater.plans.stages import run_stage
 from tidewater.session import ensure_checkpoint_dir, materialize
 from tidewater.sources.tables import Tables
@@ -274,9 +274,18 @@ def listing_digest(spark: SparkSession, root: str, k: int = 10, zones: list[int]
 
 
 def zone_price_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Per zone: current listings and median, lowest and highest price per m²."""
+    """Per zone: current listings and median, lowest and highest price per m².
+
+    The median is exact and computed per zone by histogram refinement, so no zone's values
+    are ever buffered in one task.
+    """
     current, _ = _current_geocoded(spark, root)
-    return (current.where(F.col("zone_id").isNotNull()).groupBy("zone_id")
-            .agg(F.first("zone_name").alias("zone_name"), F.count(F.lit(1)).alias("n_listings"),
-                 F.median("price_per_sqm").alias("median_ppsqm"), F.min("price_per_sqm").alias("min_ppsqm"),
-                 F.max("price_per_sqm").alias("max_ppsqm")))
+    rows = materialize(current.where(F.col("zone_id").isNotNull())
+                       .select("zone_id", "zone_name", "price_per_sqm"))
+    base = rows.groupBy("zone_id").agg(F.first("zone_name").alias("zone_name"),
+                                       F.count(F.lit(1)).alias("n_listings"),
+                                       F.min("price_per_sqm").alias("min_ppsqm"),
+                                       F.max("price_per_sqm").alias("max_ppsqm"))
+    med = profile.grouped_percentile(rows, "zone_id", "price_per_sqm", 0.5).withColumnRenamed("value", "median_ppsqm")
+    return base.join(med, "zone_id", "left").select("zone_id", "zone_name", "n_listings", "median_ppsqm",
+                                                    "min_ppsqm", "max_ppsqm")

@@ -35,12 +35,18 @@ def sentiment_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame
     return textmodel.stratified_split(textmodel.labelled(Tables(spark, root).posts), seed=seed)
 
 
-def text_encoding(spark: SparkSession, root: str, max_len: int = 150) -> DataFrame:
+def run_text_encoding(spark: SparkSession, root: str, out_dir: str, max_len: int = 150) -> DataFrame:
+    """Build the vocabulary table, write it, and encode every cleaned post against it."""
     cleaned = materialize(post_cleaning(spark, root))
-    vocab = materialize(textmodel.build_vocabulary(cleaned))
+    textmodel.build_vocabulary(cleaned).write.parquet(f"{out_dir}/vocabulary")
+    vocab = spark.read.parquet(f"{out_dir}/vocabulary")
     return textmodel.encode(cleaned, vocab, max_len)
 
 
+def text_encoding(spark: SparkSession, root: str, max_len: int = 150) -> DataFrame:
+    return run_text_encoding(spark, root, work_dir(spark, "text-encoding"), max_len)
+
+
 def head_per_class(spark: SparkSession, root: str) -> DataFrame:
     posts = Tables(spark, root).posts
     rows = posts.select("post_id", textmodel.binary_label().alias("label"),
