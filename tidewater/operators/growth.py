@@ -307,8 +307,11 @@ def track_growth(series: DataFrame, min_len: int = 20, n_random: int = 6, done:
         for m in range(max(min_len, done_m + 1), len(days) + 1):
             t = np.arange(m, dtype=np.float64)
             y = y_all[:m]
-            p, msle = fit_logistic(t, y, seed_for(level, sid, m), n_random=n_random, warm=warm, iters=30,
-                                   polish_iters=30)
+            # every tenth prefix (and the first) also searches widely, so the warm chain can
+            # leave a poor basin found early in the series
+            wide = warm is None or (m - min_len) % 10 == 0
+            p, msle = fit_logistic(t, y, seed_for(level, sid, m), n_random=100 if wide else n_random, warm=warm,
+                                   iters=30, polish_iters=30)
             warm = p
             out.append({"level": level, "series_id": sid, "end_day": days[m - 1], "m": m,
                         "peak": p[0], "growth": p[1], "days_to_inflection": p[2] - m, "c": p[3],
