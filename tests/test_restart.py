@@ -35,3 +35,17 @@ def test_geocoding_audit_accounts_for_every_card(spark, sf0001):
     assert audit.count() == cards.count()
     kept = audit.where(F.col("drop_reason").isNull()).count()
     assert kept == housing.address_geocoding(spark, sf0001).count()
+
+
+def test_listing_state_upsert_is_order_free_and_idempotent(spark, sf0001):
+    from pyspark.sql import functions as F
+    from tidewater.sources.tables import Tables
+    cards = Tables(spark, sf0001).listings
+    first, second = cards.where(F.col("card_id") % 2 == 0), cards.where(F.col("card_id") % 2 == 1)
+    root = work_dir(spark, "listing-state-test")
+    housing.upsert_listing_state(spark, second, root)
+    housing.upsert_listing_state(spark, first, root)
+    final = housing.upsert_listing_state(spark, first, root)  # a rerun over merged input
+    batch = housing.listing_current_state(spark, sf0001)
+    assert final.exceptAll(batch.select(*final.columns)).count() == 0
+    assert batch.select(*final.columns).exceptAll(final).count() == 0

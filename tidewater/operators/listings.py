@@ -85,3 +85,31 @@ def first_by_order(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     """First row per key by an explicit unique order column."""
     w = Window.partitionBy(*keys).orderBy(F.col(order).asc())
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+def state_of(cards: DataFrame) -> DataFrame:
+    """Mergeable per-url state of raw cards: newest card, first/last seen, merged card ids, price range."""
+    price = tx.parse_price("price_raw")
+    return cards.groupBy("url").agg(
+        F.max(F.struct("fetched_at", "card_id", "price_raw", "title", "area_raw")).alias("cur"),
+        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
+        F.collect_set("card_id").alias("card_ids"),
+        F.min(price).alias("min_price"), F.max(price).alias("max_price"))
+
+
+def merge_states(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Merge two per-url states; the merge is associative, commutative and idempotent."""
+    both = a.unionByName(b)
+    return both.groupBy("url").agg(
+        F.max("cur").alias("cur"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        F.array_distinct(F.flatten(F.collect_list("card_ids"))).alias("card_ids"),
+        F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"))
+
+
+def state_view(state: DataFrame) -> DataFrame:
+    """The current-state rows of a per-url state."""
+    return state.select("url", F.col("cur.card_id").alias("card_id"), F.col("cur.fetched_at").alias("fetched_at"),
+                        "first_seen", "last_seen", F.size("card_ids").cast("long").alias("times_seen"),
+                        F.coalesce(F.col("min_price") != F.col("max_price"), F.lit(False)).alias("price_changed"),
+                        F.col("cur.price_raw").alias("price_raw"), F.col("cur.title").alias("title"),
+                        F.col("cur.area_raw").alias("area_raw"))

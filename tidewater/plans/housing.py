@@ -7,13 +7,14 @@ returns a DataFrame; the ``*_from`` helpers take DataFrames so jobs can be chain
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import text as tx
 from tidewater.operators import linkage, listings, profile, spatial
-from tidewater.plans.stages import run_stage
+from tidewater.plans.stages import read_marker, run_stage, write_marker
 from tidewater.session import ensure_checkpoint_dir, materialize
 from tidewater.sources.tables import Tables
 
@@ -45,6 +46,28 @@ def listing_current_state(spark: SparkSession, root: str) -> DataFrame:
     return listings.current_state(Tables(spark, root).listings)
 
 
+def upsert_listing_state(spark: SparkSession, cards: DataFrame, state_root: str) -> DataFrame:
+    """Merge new raw cards into the current-state table under ``state_root`` and return its rows.
+
+    Cards already merged (by card id) are skipped, so rerunning over merged input changes
+    nothing; the per-url merge is order-free, so any split of the input in any order gives
+    the same table. Each version is committed as a new attempt folder plus a marker.
+    """
+    done = read_marker(spark, state_root, "listing-state")
+    old = spark.read.parquet(done["path"]) if done else None
+    new = cards
+    if old is not None:
+        merged_ids = old.select("url", F.explode("card_ids").alias("card_id"))
+        new = cards.join(merged_ids, ["url", "card_id"], "left_anti")
+    state = listings.state_of(new)
+    if old is not None:
+        state = listings.merge_states(old, state)
+    path = f"{state_root.rstrip('/')}/listing-state/v-{uuid.uuid4().hex[:12]}"
+    state.write.parquet(path)
+    write_marker(spark, state_root, "listing-state", {"path": path})
+    return listings.state_view(spark.read.parquet(path))
+
+
 # ---------------------------------------------------------------- linkage
 
 def gazetteer(spark: SparkSession, root: str) -> DataFrame:
