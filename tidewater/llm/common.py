@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +17,8 @@ from tidewater.session import ship_package, work_dir
 #: Rows of a table that is sent whole to every task at most; larger tables are joined by a shuffle.
 BROADCAST_ROWS = 200_000
 
-#: Texts handed to a batch function at once, so that long texts don't pile up in memory.
-SLICE_ROWS = 500
+#: Text that a task works on at once, so that long texts don't pile up in memory.
+SLICE_BYTES = 16 << 20
 
 ROW = ["row_file", "row_no"]
 
@@ -64,14 +67,12 @@ def keep_rows(docs: DataFrame, rows: DataFrame, keep: bool) -> DataFrame:
     return with_rows(docs, F.struct("*").alias("row")).join(sized(rows.select(*ROW)), ROW, how).select("row.*")
 
 
-def map_texts(df: DataFrame, compute: Callable[[list[bytes | None]], Sequence], added: str) -> DataFrame:
+def map_texts(df: DataFrame, compute: Callable[[pa.StringArray], Sequence], added: str) -> DataFrame:
     """Replace the column ``text`` of ``df`` by the columns ``added`` (names and types as DDL).
 
-    ``compute`` takes the UTF-8 bytes of some texts and returns one list or Arrow array for each
-    added column. The other columns pass through.
+    ``compute`` takes an Arrow array of texts and returns a list or Arrow array for each added
+    column. The other columns pass through.
     """
-    import pyarrow as pa
-
     ship_package(df.sparkSession)
     new = T.StructType.fromDDL(added)
     kept = [f for f in df.schema if f.name != "text"]
@@ -82,11 +83,48 @@ def map_texts(df: DataFrame, compute: Callable[[list[bytes | None]], Sequence],
         kinds = [to_arrow_type(f.dataType) for f in new]
         names = [f.name for f in kept] + [f.name for f in new]
         for batch in batches:
-            for at in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(at, SLICE_ROWS)
-                made = compute(part.column("text").to_pylist())
+            for part in slices(batch):
+                made = compute(part.column("text").cast(pa.string()))
                 made = [x if isinstance(x, pa.Array) else pa.array(x, kind) for x, kind in zip(made, kinds)]
                 yield pa.RecordBatch.from_arrays([part.column(f.name) for f in kept] + made, names=names)
 
-    source = df.select(*[F.col(f"`{f.name}`") for f in kept], F.col("text").cast("binary").alias("text"))
-    return source.mapInArrow(run, T.StructType(kept + list(new)))
+    return df.mapInArrow(run, T.StructType(kept + list(new)))
+
+
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in slices of about ``SLICE_BYTES`` of text, or one row if that is longer."""
+    size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    number = np.cumsum(size, dtype=np.int64) // SLICE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), batch.num_rows]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            yield batch.slice(a, b - a)
+
+
+def join_values(values: pa.BinaryArray, index: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+    """Rows of ``values`` picked by ``index`` and joined: each result reaches from one of ``ends`` to the next."""
+    picked = values.take(pa.array(index))
+    _, offsets, data = picked.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[: len(index) + 1] if len(index) else np.zeros(1, np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(offsets[ends]), data or pa.py_buffer(b"")])
+
+
+def words(texts: pa.StringArray, lower: bool = True) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts in a row and where each text's words begin and end; ``lower`` lower-cases A-Z.
+
+    Words are runs of anything but ASCII white space; a null text has none.
+    """
+    trimmed = pc.ascii_trim_whitespace(pc.fill_null(pc.ascii_lower(texts) if lower else texts, ""))
+    found = pc.ascii_split_whitespace(trimmed)
+    ends = found.offsets.to_numpy().astype(np.int64)
+    flat = found.values.slice(ends[0], ends[-1] - ends[0])
+    empty = pc.equal(pc.binary_length(trimmed), 0).to_numpy(zero_copy_only=False)
+    if empty.any():  # they come out as one empty word
+        flat = flat.filter(pc.greater(pc.binary_length(flat), 0))
+        ends = np.concatenate([[0], np.cumsum(np.diff(ends) - empty)])
+    return flat.dictionary_encode(), ends - ends[0]
+
+
+def sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The sum of ``values`` from each of ``ends`` to the next."""
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[ends])

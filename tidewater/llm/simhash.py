@@ -54,7 +54,8 @@ def fingerprint(text: bytes | None, shingle_words: int, seed: int = 42) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``docs`` with ``fingerprint`` (long) in place of ``text``."""
-    return map_texts(docs, lambda texts: [[fingerprint(t, shingle_words) for t in texts]], "fingerprint long")
+    return map_texts(docs, lambda texts: [[fingerprint(t, shingle_words) for t in texts.cast("binary").to_pylist()]],
+                     "fingerprint long")
 
 
 def _signed(x: int) -> int:
