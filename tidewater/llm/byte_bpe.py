@@ -30,7 +30,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 NO_MERGE = np.iinfo(np.int64).max
 
 #: Words that a worker remembers at most, with their ids.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def rank_file(folder: str | None = None) -> bytes:

@@ -18,7 +18,7 @@ from tidewater.session import ship_package, work_dir
 BROADCAST_ROWS = 200_000
 
 #: Text that a task works on at once, so that long texts don't pile up in memory.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 6 << 20
 
 ROW = ["row_file", "row_no"]
 
