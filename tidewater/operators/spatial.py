@@ -196,7 +196,8 @@ def nearest_place(points: DataFrame, places: DataFrame, id_col: str, place_id: s
         best = (pairs.groupBy(id_col, *cat_cols)
                 .agg(F.min(F.struct("dist", place_id, *carry)).alias("b"))
                 .select(id_col, *cat_cols, "b.*"))
-        settled = materialize(best.where(F.col("dist") <= side))
+        # the last cube holds the whole Earth, so its nearest place is the nearest of all
+        settled = materialize(best if side >= MAX_CHORD_KM else best.where(F.col("dist") <= side))
         found.append(settled)
         if side >= MAX_CHORD_KM:
             break

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 IMAGE_NAME = r"(?i)\.(jpg|jpeg|png)"
 MAX_BASELINE = 100_000
 
+from tidewater.session import materialize
 
 def scan_photos(faces: DataFrame) -> DataFrame:
     """Distinct archive photos whose file name contains an image extension (any case, no end anchor)."""
@@ -71,7 +72,8 @@ def sequential_index(df: DataFrame, order, name: str = "seq") -> DataFrame:
     """
     cols = [F.col(order)] if isinstance(order, str) else [F.col(c) if isinstance(c, str) else c for c in order]
     n = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    parted = df.repartitionByRange(n, *cols).withColumn("_pid", F.spark_partition_id())
+    # written once: two range exchanges of the same rows may sample different bounds
+    parted = materialize(df.repartitionByRange(n, *cols).withColumn("_pid", F.spark_partition_id()))
     counts = parted.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
     local = F.row_number().over(Window.partitionBy("_pid").orderBy(*cols)) - 1

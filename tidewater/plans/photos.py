@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import vectors
-from tidewater.session import materialize
+from tidewater.session import materialize, work_dir
 from tidewater.sources.tables import Tables
 
 
@@ -24,8 +24,11 @@ def face_vote_match(spark: SparkSession, root: str, tolerance: float = 0.6) -> D
                               tolerance)
 
 
-def photo_match_manifest(spark: SparkSession, root: str) -> DataFrame:
-    return vectors.match_manifest(materialize(face_vote_match(spark, root)))
+def photo_match_manifest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The export list of the photo search, written as the table ``manifest`` under ``out_dir``."""
+    path = f"{out_dir or work_dir(spark, 'photo-search')}/manifest"
+    vectors.match_manifest(materialize(face_vote_match(spark, root))).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def face_projection_2d(spark: SparkSession, root: str) -> DataFrame:
