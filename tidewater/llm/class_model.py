@@ -60,6 +60,20 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def most_frequent(counts: DataFrame, limit: int) -> dict[str, int]:
+    """Words and counts from the most frequent on: as many as fit, cut where counts double by an eighth power."""
+    level = F.floor(8 * F.log2("n"))
+    left, least = limit, None
+    for r in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        left -= r["count"]
+        if left < 0:
+            break
+        least = r.level
+    found = counts.filter(level >= least).toArrow() if least is not None else counts.limit(0).toArrow()
+    pairs = zip(found["word"].to_pylist(), found["n"].to_pylist())
+    return dict(sorted(pairs, key=lambda pair: (-pair[1], pair[0])))
+
+
 def item_numbers(found: list[str], items: dict[str, int]) -> np.ndarray:
     """The item of each word: its own, that of its ending, or 0."""
     return np.array([items.get(w) or items.get("*" + w[-2:], 0) for w in found], np.int64)
@@ -134,8 +148,7 @@ def fit(docs: DataFrame) -> ClassModel:
     """Learn from the column ``text`` of ``docs``. Without rows all words are unknown."""
     counts = stored(count_words(docs), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
-    frequent = dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist()))
+    frequent = most_frequent(counts, FREQUENT)
     names = [END, *[w for w in list(frequent)[:WORD_ITEMS] if w != END]]
     ending = F.concat(F.lit("*"), F.expr("right(word, 2)"))
     rare = counts.filter(~F.col("word").isin(names)).groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"))
@@ -167,7 +180,7 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     ``base_score`` is that of single tokens with one added to each count, ``score`` the class
     model's. A null text counts as empty: just its end.
     """
-    others = [c for c in docs.columns if c != "text"]
+    others = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "base_score", "score")]
     items, own, frequent = model.items, model.item_class, docs.sparkSession.sparkContext.broadcast(model.frequent)
     log_step, log_size, end_count = model.log_step, model.log_size, model.texts
 
@@ -185,14 +198,14 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
         known = sums((n > 0).astype(np.int64), ends) + (end_count > 0)
         return [np.diff(ends) + 1, known, counted, logs, rare]
 
-    measured = map_texts(with_rows(docs, *others, "text"), lambda texts: [x if isinstance(x, pa.Array) else pa.array(x) for x in measure(texts)],
+    measured = map_texts(with_rows(docs, F.struct(*others).alias("doc"), "text"), lambda texts: [x if isinstance(x, pa.Array) else pa.array(x) for x in measure(texts)],
                          "n_tokens long, n_known long, counted double, class_part double, rare array<string>")
     measured = stored(measured, "measured")
     rare = measured.select(*ROW, F.explode("rare").alias("word")).join(model.counts, "word").groupBy(*ROW).agg(
         F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_counted"))
     counted = F.col("counted") + F.coalesce("rare_counted", F.lit(0.0))
     return measured.join(rare, ROW, "left").select(
-        *others, "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        "doc.*", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         (counted - F.col("n_tokens") * float(np.log10(model.tokens + model.distinct + 1))).alias("base_score"),
         (counted + F.col("class_part")).alias("score"))
 

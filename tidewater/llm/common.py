@@ -71,11 +71,11 @@ def map_texts(df: DataFrame, compute: Callable[[pa.StringArray], Sequence], adde
     """Replace the column ``text`` of ``df`` by the columns ``added`` (names and types as DDL).
 
     ``compute`` takes an Arrow array of texts and returns a list or Arrow array for each added
-    column. The other columns pass through.
+    column. The other columns pass through, but for those named like an added one.
     """
     ship_package(df.sparkSession)
     new = T.StructType.fromDDL(added)
-    kept = [f for f in df.schema if f.name != "text"]
+    kept = [f for f in df.schema if f.name != "text" and f.name not in new.names]
 
     def run(batches):
         from pyspark.sql.pandas.types import to_arrow_type
