@@ -1,7 +1,7 @@
 """Restartable jobs: a stopped staged run resumes to the same rows; growth history only adds new prefixes."""
 
-from tidewater.plans import epidemic, housing
-from tidewater.plans.stages import stage_status
+from tidewater.plans import epidemic, housing, pagejobs
+from tidewater.plans.stages import files_digest, read_marker, run_stage, stage_status
 from tidewater.session import work_dir
 
 
@@ -19,6 +19,39 @@ def test_stopped_stages_resume_to_same_rows(spark, sf0001):
     assert again.exceptAll(resumed).count() == 0 and again.count() == resumed.count()
 
 
+def test_stage_is_built_again_only_for_changed_input(spark):
+    root = work_dir(spark, "stage-inputs")
+    builds = []
+
+    def run():
+        source = spark.read.parquet(f"{root}/source")
+
+        def build():
+            builds.append(1)
+            return source.selectExpr("id * 2 AS id")
+
+        stage = run_stage(spark.newSession(), root, "doubled", build, files_digest([source]))
+        return sorted(r.id for r in stage.collect())
+
+    spark.range(3).write.parquet(f"{root}/source")
+    spark.range(9).write.parquet(f"{root}/doubled/attempt-stopped")  # data without a marker
+    assert run() == run() == [0, 2, 4]
+    assert len(builds) == 1
+    spark.range(3, 5).write.mode("append").parquet(f"{root}/source")
+    assert run() == [0, 2, 4, 6, 8]
+    assert len(builds) == 2
+
+
+def test_page_extraction_runs_again_into_its_tables(spark, sf0001):
+    root = work_dir(spark, "pages-again")
+    versions = []
+    for _ in range(2):
+        pagejobs.run_page_extraction(spark, sf0001, root)
+        versions.append(spark.read.parquet(read_marker(spark, root, "details")["path"]))
+    assert versions[0].exceptAll(versions[1]).isEmpty() and versions[1].exceptAll(versions[0]).isEmpty()
+    assert versions[0].inputFiles() != versions[1].inputFiles()
+
+
 def test_growth_history_adds_only_new_prefixes(spark, sf0001):
     store = work_dir(spark, "growth-history-test")
     first = epidemic.update_growth_history(spark, sf0001, store)

@@ -85,9 +85,8 @@ def encode(cleaned: DataFrame, vocabulary: DataFrame, max_len: int = 150) -> Dat
         F.sort_array(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", "id")))).alias("p"))
     ids = F.concat(F.array(F.lit(START)), F.transform("p", lambda s: s["id"]), F.array(F.lit(END)))
     padded = F.concat(ids, F.array_repeat(F.lit(PAD), F.lit(max_len) - F.size(ids)))
-    return grouped.select("post_id", padded.alias("ids")).withColumn(
-        "mask", F.transform("ids", lambda i: F.when(i != PAD, 1).otherwise(0))).join(
-        grouped.select("post_id", F.col("n_tokens").cast("int")), "post_id")
+    return grouped.select("post_id", padded.alias("ids"), F.col("n_tokens").cast("int")).select(
+        "post_id", "ids", F.transform("ids", lambda i: F.when(i != PAD, 1).otherwise(0)).alias("mask"), "n_tokens")
 
 
 def head_per_class(rows: DataFrame, n: int = 500, long_n: int = 3, long_chars: int = 50) -> DataFrame:

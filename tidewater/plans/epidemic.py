@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators import growth
 from tidewater.plans.stages import read_marker, write_marker
-from tidewater.session import ensure_checkpoint_dir, materialize
+from tidewater.session import materialize, shared_dir
 from tidewater.sources.tables import Tables
 
 
@@ -60,12 +62,12 @@ def update_growth_history(spark: SparkSession, root: str, history_root: str) ->
     parts = marker["parts"] if marker else []
     done = spark.read.parquet(*parts) if parts else None
     new = growth.track_growth(level_case_series(Tables(spark, root).daily_counts), done=done)
-    part = f"{history_root.rstrip('/')}/growth-history/part-{len(parts):05d}"
-    new.write.mode("errorifexists").parquet(part)
+    part = f"{history_root.rstrip('/')}/growth-history/part-{len(parts):05d}-{uuid.uuid4().hex[:8]}"
+    new.write.parquet(part)
     parts = parts + [part]
     write_marker(spark, history_root, "growth-history", {"parts": parts})
     return spark.read.parquet(*parts)
 
 
 def growth_history_dir(spark: SparkSession, name: str = "growth-history-store") -> str:
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}"
+    return f"{shared_dir(spark).rstrip('/')}/{name}"

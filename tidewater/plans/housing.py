@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import text as tx
 from tidewater.operators import linkage, listings, profile, spatial
-from tidewater.plans.stages import read_marker, run_stage, write_marker
-from tidewater.session import ensure_checkpoint_dir, materialize
+from tidewater.plans.stages import files_digest, read_marker, run_stage, write_marker
+from tidewater.session import materialize, shared_dir
 from tidewater.sources.tables import Tables
 
 
@@ -214,19 +214,22 @@ HOUSING_STAGES = ["listing_etl", "address_geocoding", "location_enrichment"]
 
 
 def stage_root_for(spark: SparkSession, root: str, name: str = "housing-stages") -> str:
-    """A stable stage folder under the checkpoint folder for one input folder."""
+    """The stage folder of one input folder, which later sessions with the same shared folder find again."""
     digest = hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{digest}"
+    return f"{shared_dir(spark).rstrip('/')}/{name}-{digest}"
 
 
 def run_housing_stages(spark: SparkSession, root: str, stage_root: str, stop_after: str | None = None
                        ) -> DataFrame | None:
     """Clean → geocode → enrich, each stage persisted; complete stages are skipped on rerun.
 
+    When a file of the input tables has changed, all stages are built anew.
+
     ``stop_after`` ends the run after the named stage (to simulate an interruption).
     """
     t = Tables(spark, root)
-    cleaned = run_stage(spark, stage_root, "listing_etl", lambda: listings.clean_listings(t.listings))
+    inputs = files_digest([t.listings, t.civic_numbers, t.map_features, t.incident_reports])
+    cleaned = run_stage(spark, stage_root, "listing_etl", lambda: listings.clean_listings(t.listings), inputs)
     if stop_after == "listing_etl":
         return None
 
@@ -235,15 +238,15 @@ def run_housing_stages(spark: SparkSession, root: str, stage_root: str, stop_aft
         resolved, _ = geocode_from(cleaned, g)
         return resolved
 
-    geocoded = run_stage(spark, stage_root, "address_geocoding", geocode)
+    geocoded = run_stage(spark, stage_root, "address_geocoding", geocode, inputs)
     if stop_after == "address_geocoding":
         return None
-    return run_stage(spark, stage_root, "location_enrichment", lambda: enrich_from(geocoded, t))
+    return run_stage(spark, stage_root, "location_enrichment", lambda: enrich_from(geocoded, t), inputs)
 
 
-def stage_restart(spark: SparkSession, root: str) -> DataFrame:
+def stage_restart(spark: SparkSession, root: str, stage_root: str | None = None) -> DataFrame:
     """Final enriched table of the staged housing run, resuming from its last complete stage."""
-    final = run_housing_stages(spark, root, stage_root_for(spark, root))
+    final = run_housing_stages(spark, root, stage_root or stage_root_for(spark, root))
     return final.select("card_id", "stores_1", "dist_min_store", "dist_centre", "crimes_all")
 
 

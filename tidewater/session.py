@@ -56,6 +56,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, the same in every session; without it, this session's own."""
+    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique (not yet existing) folder path under the checkpoint folder for one run of one job."""
     base = ensure_checkpoint_dir(spark)
