@@ -18,7 +18,7 @@ from tidewater.session import ship_package, work_dir
 BROADCAST_ROWS = 200_000
 
 #: Text that a task works on at once, so that long texts don't pile up in memory.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 2 << 20
 
 ROW = ["row_file", "row_no"]
 
@@ -62,9 +62,18 @@ def with_rows(docs: DataFrame, *columns: str | Column) -> DataFrame:
 
 
 def keep_rows(docs: DataFrame, rows: DataFrame, keep: bool) -> DataFrame:
-    """The placed table ``docs`` with only the rows that ``rows`` names, or (``keep`` false) without them."""
-    how = "left_semi" if keep else "left_anti"
-    return with_rows(docs, F.struct("*").alias("row")).join(sized(rows.select(*ROW)), ROW, how).select("row.*")
+    """The placed table ``docs`` with only the rows that ``rows`` names, or (``keep`` false) without them.
+
+    ``rows`` is packed into one number for each 64 neighbouring rows of a file, small enough to
+    be sent to the texts in most cases, so that these needn't be shuffled.
+    """
+    block, bit = F.expr("row_no div 64").alias("block"), F.expr("CAST(row_no % 64 AS int)")
+    packed = rows.select("row_file", block, F.expr("shiftleft(1L, CAST(row_no % 64 AS int))").alias("bit"))
+    packed = stored(packed.groupBy("row_file", "block").agg(F.bit_or("bit").alias("bits")), "kept-rows")
+    found = with_rows(docs, F.struct("*").alias("row")).select("row", "row_file", "row_no", block).join(
+        sized(packed), ["row_file", "block"], "left")
+    named = F.coalesce(F.getbit("bits", bit) == 1, F.lit(False))
+    return found.filter(named if keep else ~named).select("row.*")
 
 
 def map_texts(df: DataFrame, compute: Callable[[pa.StringArray], Sequence], added: str) -> DataFrame:

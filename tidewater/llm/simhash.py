@@ -24,6 +24,8 @@ from .common import ROW, keep_rows, map_texts, placed, sized, stored, table, wit
 
 #: Fingerprints that one task compares with each other at most.
 BUCKET_ROWS = 1024
+#: About how many fingerprints of all its buckets a task holds distance tables for at once.
+COMPARED_ROWS = 1 << 16
 PIVOTS = 16
 ALL_BITS = (1 << 64) - 1
 
@@ -107,12 +109,15 @@ def near_links(prints: DataFrame, max_bits: int, bucket_rows: int = BUCKET_ROWS)
     ship_package(spark)
 
     def link(batches):
+        import numpy as np
         import pyarrow as pa
 
         for batch in batches:
             buckets = batch.column("prints")
-            for at in range(0, len(buckets), 500):
-                a, b = link_buckets(buckets.slice(at, 500).to_pylist(), max_bits)
+            part = buckets.offsets.to_numpy()[:-1] // COMPARED_ROWS
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(buckets)]
+            for start, stop in zip(cuts, cuts[1:]):
+                a, b = link_buckets(buckets.slice(start, stop - start).to_pylist(), max_bits)
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
     masks, open_rows, found = [0], prints.select("fingerprint", F.lit(0).cast("long").alias("mask")), None
