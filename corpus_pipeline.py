@@ -35,10 +35,8 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``token_ids`` (little-endian unsigned 32-bit integers) and the text decoded from them."""
-    ranks = byte_bpe.rank_file()
-    ids = byte_bpe.encode(docs.select("doc_id", "text"), ranks)
-    return byte_bpe.decode(ids.select("doc_id", "token_ids", ids["token_ids"].alias("ids")), ranks).selectExpr(
-        "doc_id", "ids AS token_ids", "CAST(decoded AS string) AS text")
+    coded = byte_bpe.encode_and_decode(docs.select("doc_id", "text"), byte_bpe.rank_file())
+    return coded.selectExpr("doc_id", "token_ids", "CAST(decoded AS string) AS text")
 
 
 STAGES = [

@@ -43,6 +43,10 @@ def test_byte_bpe_gives_the_ids_of_the_library(spark):
     for r in byte_bpe.decode(tokens.withColumn("ids", tokens["token_ids"]), ranks).collect():
         assert np.frombuffer(r.ids, "<u4").tolist() == library.encode_ordinary(texts[r.doc_id])
         assert r.decoded.decode() == texts[r.doc_id]
+    apart = {r.doc_id: bytes(r.token_ids) for r in tokens.collect()}
+    for r in byte_bpe.encode_and_decode(docs, ranks).collect():
+        assert bytes(r.token_ids) == apart[r.doc_id]
+        assert r.decoded.decode() == texts[r.doc_id]
 
 
 def test_token_files_keep_order_and_find_damage(spark, tmp_path):

@@ -52,8 +52,6 @@ class Coder:
                       for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks)
         self.pairs, self.merged = np.array([*ways, (NO_MERGE, NO_MERGE)], np.int64).T.copy()
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)])
-        tokens = dict(zip(self.ranks.values(), self.ranks))
-        self.tokens = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.binary())
         self.known: dict[str, bytes] = {}
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -146,11 +144,12 @@ class Coder:
         ids = self.look_up([" " + word for word in coded.dictionary.to_pylist()] + firsts)
         return join_values(pa.array(ids, pa.binary()), index, ends)
 
-    def decode(self, ids: pa.BinaryArray) -> pa.BinaryArray:
-        """The bytes that each row's ids stand for."""
-        sizes = pc.fill_null(pc.binary_length(ids), 0).to_numpy(zero_copy_only=False) // 4
-        flat = np.frombuffer(b"".join(x for x in ids.to_pylist() if x), "<u4").astype(np.int64)
-        return join_values(self.tokens, flat, np.concatenate([[0], np.cumsum(sizes)]))
+
+def join_tokens(ids: pa.BinaryArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
+    """The bytes that each row's ids stand for."""
+    sizes = pc.fill_null(pc.binary_length(ids), 0).to_numpy(zero_copy_only=False) // 4
+    flat = np.frombuffer(b"".join(x for x in ids.to_pylist() if x), "<u4").astype(np.int64)
+    return join_values(tokens, flat, np.concatenate([[0], np.cumsum(sizes)]))
 
 
 @lru_cache(1)
@@ -158,6 +157,13 @@ def coder(ranks: bytes) -> Coder:
     return Coder(ranks)
 
 
+@lru_cache(1)
+def token_table(ranks: bytes) -> pa.BinaryArray:
+    """The bytes of each token, by id."""
+    tokens = {int(rank): b64decode(token) for token, rank in map(bytes.split, ranks.splitlines())}
+    return pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.binary())
+
+
 def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     """``docs`` with ``token_ids`` in place of ``text``: little-endian unsigned 32-bit integers.
 
@@ -166,6 +172,15 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     return map_texts(docs, lambda texts: [coder(ranks).encode(texts)], "token_ids binary")
 
 
+def encode_and_decode(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """As ``encode``, with ``decoded`` as well: the bytes that the ids stand for, made in the same Python process."""
+    def both(texts):
+        ids = coder(ranks).encode(texts)
+        return [ids, join_tokens(ids, token_table(ranks))]
+
+    return map_texts(docs, both, "token_ids binary, decoded binary")
+
+
 def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
     """``tokens`` with ``decoded``, the text's bytes (ids may end within a character), in place of ``token_ids``."""
     ship_package(tokens.sparkSession)
@@ -175,7 +190,7 @@ def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                decoded = coder(ranks).decode(part.column("token_ids"))
+                decoded = join_tokens(part.column("token_ids"), token_table(ranks))
                 yield pa.RecordBatch.from_arrays([part.column(f.name) for f in kept] + [decoded], names=[f.name for f in kept] + ["decoded"])
 
     return tokens.mapInArrow(run, T.StructType([*kept, T.StructField("decoded", T.BinaryType())]))
@@ -183,8 +198,6 @@ def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text decoded from them."""
-    ranks = rank_file()
-    ids = encode(table(spark, root, "documents").select("doc_id", "text"), ranks)
-    ids = ids.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
-                     F.sha2("token_ids", 256).alias("ids_sha256"), "token_ids")
-    return decode(ids, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = encode_and_decode(table(spark, root, "documents").select("doc_id", "text"), rank_file())
+    return coded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
