@@ -20,9 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.session import ship_package
-
-from .common import join_values, map_texts, table
+from .common import join_values, map_texts, prepare_python, table
 
 #: How texts are cut into pieces that no token crosses.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -183,7 +181,7 @@ def encode_and_decode(docs: DataFrame, ranks: bytes) -> DataFrame:
 
 def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
     """``tokens`` with ``decoded``, the text's bytes (ids may end within a character), in place of ``token_ids``."""
-    ship_package(tokens.sparkSession)
+    prepare_python(tokens.sparkSession)
     kept = [f for f in tokens.schema if f.name != "token_ids"]
 
     def run(batches):

@@ -18,9 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import ship_package
-
-from .common import ROW, map_texts, slices, stored, sums, table, with_rows, words
+from .common import ROW, map_texts, prepare_python, slices, stored, sums, table, with_rows, words
 
 #: Ends each text. No word holds a space.
 END = " "
@@ -47,7 +45,7 @@ class ClassModel:
 
 def count_words(docs: DataFrame) -> DataFrame:
     """``word``, ``n`` over all texts, with one ``END`` for each."""
-    ship_package(docs.sparkSession)
+    prepare_python(docs.sparkSession)
 
     def count(batches):
         for batch in batches:

@@ -76,13 +76,22 @@ def keep_rows(docs: DataFrame, rows: DataFrame, keep: bool) -> DataFrame:
     return found.filter(named if keep else ~named).select("row.*")
 
 
+def prepare_python(spark: SparkSession) -> None:
+    """Ship the package, and have Spark hand texts to Python in batches of about ``SLICE_BYTES``.
+
+    By default a batch may hold 64 MB, of which the executor and Python each keep a copy or two.
+    """
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(SLICE_BYTES))
+
+
 def map_texts(df: DataFrame, compute: Callable[[pa.StringArray], Sequence], added: str) -> DataFrame:
     """Replace the column ``text`` of ``df`` by the columns ``added`` (names and types as DDL).
 
     ``compute`` takes an Arrow array of texts and returns a list or Arrow array for each added
     column. The other columns pass through, but for those named like an added one.
     """
-    ship_package(df.sparkSession)
+    prepare_python(df.sparkSession)
     new = T.StructType.fromDDL(added)
     kept = [f for f in df.schema if f.name != "text" and f.name not in new.names]
 

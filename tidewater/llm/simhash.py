@@ -18,9 +18,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import ship_package
-
-from .common import ROW, keep_rows, map_texts, placed, sized, stored, table, with_rows
+from .common import ROW, keep_rows, map_texts, placed, prepare_python, sized, stored, table, with_rows
 
 #: Fingerprints that one task compares with each other at most.
 BUCKET_ROWS = 1024
@@ -106,7 +104,7 @@ def near_links(prints: DataFrame, max_bits: int, bucket_rows: int = BUCKET_ROWS)
     ``prints`` has each ``fingerprint`` once. Pairs that other links connect may have none.
     """
     spark = prints.sparkSession
-    ship_package(spark)
+    prepare_python(spark)
 
     def link(batches):
         import numpy as np

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.session import ship_package, work_dir
+from tidewater.session import work_dir
 
-from .common import join_values, slices, table, words
+from .common import join_values, prepare_python, slices, table, words
 from .files import FILE_BYTES, read_files, write_files
 
 SKIPPABLE, SEEK_TABLE, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -161,7 +161,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2) ->
 
     Null ids come first; rows with equal ids stay, in any order. A null text counts as empty.
     """
-    ship_package(docs.sparkSession)
+    prepare_python(docs.sparkSession)
     end = struct.pack("<I", end_id)
 
     def pack(batches):
@@ -191,7 +191,7 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
 
     ``part``, ``number`` and ``position`` give the order in which they were written.
     """
-    ship_package(spark)
+    prepare_python(spark)
     wanted = None if doc_ids is None else set(doc_ids)
 
     def unpack(batches):
@@ -219,7 +219,7 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
 
 def file_starts(spark: SparkSession, path: str) -> DataFrame:
     """``part``, ``number``, ``before``: the ids in all files before each one. Reads no frame."""
-    ship_package(spark)
+    prepare_python(spark)
 
     def count(batches):
         for batch in batches:

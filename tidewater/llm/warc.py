@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tidewater.session import ship_package, work_dir
+from tidewater.session import work_dir
 
-from .common import sized, stored, table, with_rows
+from .common import prepare_python, sized, stored, table, with_rows
 from .files import FILE_BYTES, read_files, write_files
 
 #: Payloads from this size on are stored once.
@@ -92,7 +92,7 @@ def write_pages(pages: DataFrame, path: str) -> None:
     Of rows with equal payloads of ``SHARED_BYTES`` or more, the one with the smallest page_id
     is stored (a null one comes last) and the others revisit it. A null html is an empty payload.
     """
-    ship_package(pages.sparkSession)
+    prepare_python(pages.sparkSession)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = with_rows(pages, "page_id", "url", payload.alias("payload")).withColumn("digest", F.sha2("payload", 256)).withColumn(
         "record_id", F.concat_ws(":", F.lit("urn:page"), F.coalesce(F.col("page_id").cast("string"), F.lit("none")), F.hex("row_file"), "row_no"))
@@ -142,7 +142,7 @@ def parse(content: bytes) -> Iterator[tuple]:
 
 def read_records(spark: SparkSession, path: str, segmented: bool) -> DataFrame:
     """The records of all files that are (or aren't) segments, as in ``RECORD``."""
-    ship_package(spark)
+    prepare_python(spark)
     schema = to_arrow_schema(T.StructType.fromDDL(RECORD))
 
     def unpack(batches):
