@@ -113,3 +113,16 @@ def state_view(state: DataFrame) -> DataFrame:
                         F.coalesce(F.col("min_price") != F.col("max_price"), F.lit(False)).alias("price_changed"),
                         F.col("cur.price_raw").alias("price_raw"), F.col("cur.title").alias("title"),
                         F.col("cur.area_raw").alias("area_raw"))
+
+
+def price_periods(cleaned: DataFrame) -> DataFrame:
+    """Periods of unchanged asking price per url, by fetch time; cards without a price don't count."""
+    by_time = Window.partitionBy("url").orderBy("fetched_at", "card_id")
+    priced = cleaned.where(F.col("price").isNotNull()).select("url", "fetched_at", "card_id", "price")
+    changed = priced.withColumn("changed", F.coalesce(F.col("price") != F.lag("price").over(by_time), F.lit(True)).cast("int"))
+    periods = changed.withColumn("period_no", F.sum("changed").over(by_time).cast("int")).groupBy("url", "period_no").agg(
+        F.min("price").alias("price"), F.min("fetched_at").alias("valid_from"), F.count("*").alias("n_cards"))
+    by_period = Window.partitionBy("url").orderBy("period_no")
+    change = 100 * (F.try_divide("price", F.lag("price").over(by_period)) - 1)
+    return periods.select("url", "period_no", "price", "valid_from", F.lead("valid_from").over(by_period).alias("valid_to"),
+                          "n_cards", change.alias("change_pct"))

@@ -151,6 +151,28 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
                     F.coalesce("n", F.lit(0)).cast("long").alias("n")))
 
 
+def category_histograms(df: DataFrame, categories: list[str], measures: list[str], bins: int = 20) -> DataFrame:
+    """For each value of each category column, equal-width histograms of its rows' measures.
+
+    A null category is a value of its own; empty bins are kept. Equal values are counted
+    before they meet their category's range, so a frequent category is no hot key.
+    """
+    picks = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("category")) for c in categories])
+    values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in measures])
+    long = df.select(picks.alias("picks"), F.inline(values)).where("v IS NOT NULL").select("measure", "v", F.inline("picks"))
+    counted = long.groupBy("column", "category", "measure", "v").agg(F.count("*").alias("n"))
+    group = Window.partitionBy("column", "category", "measure")
+    ranged = counted.withColumn("lo", F.min("v").over(group)).withColumn("hi", F.max("v").over(group))
+    place = F.floor(F.try_divide(bins * (F.col("v") - F.col("lo")), F.col("hi") - F.col("lo"))) + 1
+    binned = ranged.groupBy("column", "category", "measure", "lo", "hi", F.least(F.coalesce(place, F.lit(1)), F.lit(bins)).cast("int").alias("bin")) \
+        .agg(F.sum("n").alias("n"))
+    full = binned.groupBy("column", "category", "measure", "lo", "hi").agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("found"))
+    edge = lambda i: F.col("lo") + i * (F.col("hi") - F.col("lo")) / bins
+    return full.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins)))).select(
+        "column", "category", "measure", "bin", edge(F.col("bin") - 1).alias("lower"), edge(F.col("bin")).alias("upper"),
+        F.coalesce(F.try_element_at("found", "bin"), F.lit(0)).cast("long").alias("n"))
+
+
 def range_filter(df: DataFrame, ranges: dict[str, tuple[float, float]]) -> DataFrame:
     """Rows inside every inclusive range; a null fails."""
     cond = F.lit(True)

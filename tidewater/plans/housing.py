@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import text as tx
-from tidewater.operators import linkage, listings, profile, spatial
+from tidewater.operators import linkage, listings, profile, searches, spatial
 from tidewater.plans.stages import files_digest, read_marker, run_stage, write_marker
 from tidewater.session import materialize, shared_dir
 from tidewater.sources.tables import Tables
@@ -279,24 +279,22 @@ def _current_geocoded(spark: SparkSession, root: str) -> tuple[DataFrame, DataFr
     return cleaned.join(resolved.select("card_id", "zone_id", "zone_name"), "card_id"), resolved
 
 
-def listing_digest(spark: SparkSession, root: str, k: int = 10, zones: list[int] | None = None,
-                   max_price: float = 300000, min_area: float = 80, min_rooms: int = 3) -> DataFrame:
-    """For the saved search: the k newest qualifying current listings."""
-    current, resolved = _current_geocoded(spark, root)
-    if zones is None:
-        top = (resolved.where(F.col("zone_id").isNotNull()).groupBy("zone_id").count()
-               .orderBy(F.desc("count"), F.asc("zone_id")).limit(10))
-        zone_filter = current.join(top.select("zone_id"), "zone_id", "left_semi")
-    else:
-        zone_filter = current.where(F.col("zone_id").isin(zones))
-    rooms = tx.leading_int("rooms")
-    hits = zone_filter.where((F.col("price") <= max_price) & (F.col("area") >= min_area) & (rooms >= min_rooms)
-                             & (F.col("auction") == "no_asta"))
-    top_k = hits.orderBy(F.desc("fetched_at"), F.desc("card_id")).limit(k)
-    # the window sees only the k rows left by the limit, so one task ranks them
-    ranked = top_k.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("fetched_at"), F.desc("card_id"))))
-    return ranked.select(F.col("rank").cast("int"), "card_id", "url", "fetched_at", "price", "area", "rooms",
-                         "zone_id")
+def listing_digest(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each saved search, the k newest current listings that meet it."""
+    current, _ = _current_geocoded(spark, root)
+    hits = searches.newest_hits(materialize(current), Tables(spark, root).saved_searches, k)
+    return hits.select("search_id", "rank", "card_id", "url", "fetched_at", "price", "area", "rooms", "zone_id", "zone_name")
+
+
+def search_grid(spark: SparkSession, root: str) -> DataFrame:
+    """The addresses to fetch for all saved searches, with what each filter value means."""
+    t = Tables(spark, root)
+    return searches.search_grid(t.saved_searches, t.search_filters)
+
+
+def listing_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of unchanged asking price of every listing, and the change at their start."""
+    return listings.price_periods(listing_etl(spark, root))
 
 
 def zone_price_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -315,3 +313,21 @@ def zone_price_summary(spark: SparkSession, root: str) -> DataFrame:
     med = profile.grouped_percentile(rows, "zone_id", "price_per_sqm", 0.5).withColumnRenamed("value", "median_ppsqm")
     return base.join(med, "zone_id", "left").select("zone_id", "zone_name", "n_listings", "median_ppsqm",
                                                     "min_ppsqm", "max_ppsqm")
+
+
+def zone_listing_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone and condition band: current listings and exact quartiles of their price per m²."""
+    current, _ = _current_geocoded(spark, root)
+    return band_quartiles(current.where(F.col("zone_id").isNotNull()))
+
+
+def band_quartiles(rows: DataFrame) -> DataFrame:
+    """Counts and price quartiles of the listings ``rows`` by ``zone_id`` and ``condition_band``; a null band is its own."""
+    rows = materialize(rows.select("zone_id", "zone_name", "condition_band", "price_per_sqm",
+                                   F.to_json(F.struct("zone_id", "condition_band")).alias("band")))
+    result = rows.groupBy("band", "zone_id", "condition_band").agg(
+        F.min("zone_name").alias("zone_name"), F.count("*").alias("n_listings"), F.count("price_per_sqm").alias("n_priced"))
+    result = result.withColumn("zone_name", F.min("zone_name").over(Window.partitionBy("zone_id")))
+    for name, share in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
+        result = result.join(profile.grouped_percentile(rows, "band", "price_per_sqm", share).withColumnRenamed("value", name), "band", "left")
+    return result.drop("band")

@@ -44,6 +44,12 @@ def crossfilter_counts(spark: SparkSession, root: str, area=(50, 100), price=(15
     return inside.groupBy("floor").agg(F.count(F.lit(1)).alias("n"))
 
 
+def crossfilter_distributions(spark: SparkSession, root: str) -> DataFrame:
+    """Histograms of price, area and price per m² for every category that a dashboard user can select."""
+    return profile.category_histograms(_cleaned(spark, root), ["floor", "rooms", "condition_band", "energy_class"],
+                                       ["price", "area", "price_per_sqm"])
+
+
 def filtered_shape(spark: SparkSession, root: str, total_cases=(100, 10000), deaths=(0, 500)) -> DataFrame:
     """Row and column counts of the daily counts inside an inclusive two-column range."""
     counts = Tables(spark, root).daily_counts

@@ -49,6 +49,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "token_scores": _schema(("doc_id", L), ("layer", I), ("tokens", T.ArrayType(S)),
                             ("scores", T.ArrayType(D)), ("token_types", T.ArrayType(I)),
                             ("grads", T.ArrayType(T.ArrayType(F)))),
+    "saved_searches": _schema(("search_id", L), ("saved_at", NTZ), ("base_url", S), ("price_max", I), ("area_min", I),
+                              ("area_max", I), ("rooms_min", I), ("no_auction", T.BooleanType()), ("zones", T.ArrayType(S))),
+    "search_filters": _schema(("search_id", L), ("position", I), ("param", S), ("value", I), ("label", S)),
 }
 
 
