@@ -113,6 +113,16 @@ def test_line_rules_measure_and_reject(spark):
     assert line_rules.kept_documents(docs).columns == docs.columns
 
 
+def test_pages_that_are_mostly_a_menu_of_many_lines_are_rejected(spark):
+    own = made_up_texts(80, 12)
+    menu = [" ".join(t.split()[:8]) for t in made_up_texts(12, 13)]
+    pages = ["\n".join([*menu, t[:40], t[40:80]]) for t in own[:40]]
+    docs = table(spark, own[40:] + pages + pages[:1] * 200)  # one page is there many times
+    got = {r.doc_id: r for r in line_rules.judge(docs).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert all(got[i].kept == (i < 40) for i in range(1, 280))
+
+
 def test_secrets_are_found_and_blanked(spark):
     secret = hashlib.sha256(b"made up").hexdigest()
     texts = [f"é my Password: '{secret[:9]}' and", "token = abc", f"x AKIA{'Q7' * 9} y {secret} z", "an_ordinary_identifier and internationalization", "token=token: abcdefgh"]

@@ -1,10 +1,9 @@
 """Quality rules for documents: repetition within a text, and lines that a host puts on many pages.
 
-Lines are hashed in normal form and counted by host over all documents. A copied article also
-repeats its lines, but always together; a menu or notice stands among other lines each time.
-So a line counts once for each *surrounding*, the least hash among a document's other lines,
-which copies and near copies mostly share. Lines found in more surroundings than the limits allow are
-removed, and a document of which they leave too little is rejected.
+Lines are hashed in normal form, and for each the different documents of a host that hold it are
+counted. A copied article also repeats its lines, so documents with all the same lines count once.
+Lines in more documents than the limits allow are removed, and a document of which they leave too
+little is rejected.
 """
 
 from __future__ import annotations
@@ -17,12 +16,10 @@ from pyspark.sql import functions as F
 
 from .common import ROW, keep_rows, map_texts, placed, sized, stored, sums, table, with_rows, words
 
-#: A line is frequent if it has at least so many surroundings on a host ...
-LEAST_SURROUNDINGS = 10
-#: ... that many for each document of the host ...
+#: A line is frequent if at least so many different documents of a host hold it ...
+LEAST_DOCUMENTS = 10
+#: ... and this share of all the host's different documents.
 HOST_SHARE = 0.002
-#: ... and for each document that holds it.
-VARIED_SHARE = 0.3
 #: Share of a document's words that must be left without its frequent lines.
 LEFT_SHARE = 0.3
 
@@ -71,17 +68,13 @@ def measure(texts: pa.StringArray) -> list:
     return [pa.array(np.diff(ends)), pa.array(chars), symbols.cast(pa.int64()), copies, pa.array(repeated_words(codes, ends)), hashes, sizes]
 
 
-def frequent_lines(lines: DataFrame, hosts: DataFrame) -> DataFrame:
-    """``host``, ``line`` of the lines above the limits.
-
-    ``lines`` has ``host``, ``line`` and ``around`` for each document's distinct lines, ``hosts``
-    the number of documents ``n_docs`` of each ``host``.
-    """
-    varied = lines.groupBy("host", "line", "around").agg(F.count("*").alias("n"))  # a hot line is split by what is around it
-    counted = varied.groupBy("host", "line").agg(F.count("*").alias("surroundings"), F.sum("n").alias("n"))
-    counted = counted.filter(F.col("surroundings") >= F.greatest(F.lit(LEAST_SURROUNDINGS), VARIED_SHARE * F.col("n")))
-    return counted.join(F.broadcast(hosts) if hosts.isEmpty() else sized(hosts), "host").filter(
-        F.col("surroundings") >= HOST_SHARE * F.col("n_docs")).select("host", "line")
+def frequent_lines(docs: DataFrame) -> DataFrame:
+    """``host``, ``line`` of the lines above the limits. ``docs`` has ``host`` and ``lines``, each document's distinct lines."""
+    different = stored(docs.select("host", F.sort_array("lines").alias("lines")).distinct(), "different-documents")
+    hosts = different.groupBy("host").agg(F.count("*").alias("n_docs"))
+    counted = different.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
+    return counted.filter(F.col("n") >= LEAST_DOCUMENTS).join(sized(hosts), "host").filter(
+        F.col("n") >= HOST_SHARE * F.col("n_docs")).select("host", "line")
 
 
 def judge(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -94,13 +87,9 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
     source = with_rows(docs, "doc_id", F.coalesce(F.xxhash64(host), F.lit(0)).alias("host"), "text")
     added = ", ".join(f"{m} long" for m in MEASURES) + ", lines array<long>, line_words array<long>"
     measured = stored(map_texts(source, measure, added), "measured")
-    least = F.sort_array("lines")
-    measured = measured.withColumn("first", F.try_element_at(least, F.lit(1))).withColumn("second", F.try_element_at(least, F.lit(2)))
-    lines = measured.select(*ROW, "host", "first", "second", F.explode(F.arrays_zip("lines", "line_words")).alias("x")).select(
-        *ROW, "host", F.col("x.lines").alias("line"), F.col("x.line_words").alias("n_words"),
-        F.when(F.col("x.lines") == F.col("first"), F.coalesce("second", "first")).otherwise(F.col("first")).alias("around"))
-    hosts = measured.groupBy("host").agg(F.count("*").alias("n_docs"))
-    frequent = stored(frequent_lines(lines.select("host", "line", "around"), hosts), "frequent-lines")
+    lines = measured.select(*ROW, "host", F.explode(F.arrays_zip("lines", "line_words")).alias("x")).select(
+        *ROW, "host", F.col("x.lines").alias("line"), F.col("x.line_words").alias("n_words"))
+    frequent = stored(frequent_lines(measured), "frequent-lines")
     removed = lines.join(sized(frequent), ["host", "line"]).groupBy(*ROW).agg(F.sum("n_words").alias("removed"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     enough = F.col("n_words") - F.col("removed_words") >= LEFT_SHARE * F.col("n_words")
