@@ -144,9 +144,30 @@ def test_license_phrases_and_changed_notices(spark):
     a, b, c, d = (got[len(ODD) + i] for i in range(4))
     assert (a.n_words, a.n_phrases, a.first_word, a.last_word, a.phrase_labels) == (8, 3, 0, 5, ["cc-by", "reserved"])
     assert c.labels == [] and c.score == 0 and c.first_word is None and (d.first_word, d.n_phrases) == (1, 1)
+    assert b.labels == ["apache-2.0"] and 0.8 < b.score < 1
     assert got[1].n_words == 0 and len(got) == len(ODD) + len(texts)
 
 
+def test_license_notices_with_changed_words(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+    texts = {
+        "It is licensed under the Apache Licence, Version 2.0.": ["apache-2.0"],
+        "Licensed beneath the Apache License, Version 2.0": ["apache-2.0"],
+        "Licensed under the Apache License, Version 1.1": [],
+        "This is released under an MIT license.": ["mit"],
+        "released under the BSD license": [],
+        mit.replace("hereby", "").replace("this software", "this fine new software"): ["mit"],
+        mit.replace("person", "person or organization").replace("this", "the").replace("associated", "accompanying").replace("files", "covered"): [],
+        "Licensed under the terms of the GNU General Public License version 3": ["gpl", "gpl-3.0"],
+        "Licensed under the GNU Lesser General Public License version 3": ["gpl"],
+        "made available under CC BY-NC 4.0": ["cc-by", "cc-by-nc"],
+        "licensed under CC BY-NC-SA 4.0": ["cc-by"],
+        "under the license " * 300 + mit: ["mit"],
+    }
+    got = {r.doc_id: r.labels for r in licenses.find_notices(table(spark, ["", *texts])).collect()}
+    assert [got[i] for i in range(1, len(texts) + 1)] == list(texts.values())
+
+
 def test_archive_gives_back_every_payload(spark, tmp_path):
     large = "".join(random.Random(8).choices("abc\r\n 0", k=200_000))
     pages = [large, None, "", "é" * 80, "short", "short", large, "é" * 80, "WARC/1.1\r\n\r\n" * 20]
