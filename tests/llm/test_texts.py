@@ -212,6 +212,25 @@ def test_class_model_scores(spark):
         assert r.score < 0
 
 
+def test_rare_words_take_the_class_of_their_contexts(spark, monkeypatch):
+    draw = random.Random(11)
+    # All words end alike; those of one kind always follow those of the other.
+    kinds = [[f"{letter}{i}xx" for i in range(300)] for letter in "ab"]
+    weights = [1 / (i + 1) for i in range(300)]
+    train = [" ".join(w for pair in zip(*(draw.choices(k, weights, k=60) for k in kinds)) for w in pair) for _ in range(200)]
+    a, b = (k[60:100] for k in kinds)
+    held = ["", " ".join(w for pair in zip(a, b) for w in pair), " ".join(a + b)]
+    monkeypatch.setattr(class_model, "WORD_ITEMS", 20)
+    found = []
+    for frequent in (50, 200_000):
+        monkeypatch.setattr(class_model, "FREQUENT", frequent)
+        model = class_model.fit(table(spark, train).select("text"))
+        assert (model.rare.count() > 0) == (frequent == 50)
+        found.append({r.doc_id: r.score for r in class_model.score(table(spark, held), model).collect()})
+    assert found[0][1] > found[0][2] + 20
+    assert all(math.isclose(found[0][i], found[1][i]) for i in (1, 2))
+
+
 def test_exchange_groups_items_that_behave_alike():
     pairs = np.zeros((6, 6))
     pairs[np.ix_([0, 2, 4], [1, 3, 5])] = 50

@@ -1,11 +1,12 @@
 """Scoring of texts by a class-based bigram model, after Brown et al. (1992).
 
-Every word belongs to an item: the most frequent words each to their own, the others to one
-for their last two characters. Exchange clustering moves items between classes as long as
-that makes the corpus more likely. A token's probability is that of its class after the class
-before it, times that of the word within its class. Counts come from all training texts; what
-is held in memory (item pairs, the counts of frequent words) has a fixed size, and the counts
-of all other words are joined.
+Exchange clustering first groups items, which are the most frequent words and the last two
+characters of the others: it moves items between classes as long as that makes the corpus more
+likely. Then every other training word joins the class that fits the words before and after it
+best, and only words that training texts don't have take the class of their ending. A token's
+probability is that of its class after the class before it, times that of the word within its
+class. Counts come from all training texts; what is held in memory (item pairs, the counts and
+classes of frequent words) has a fixed size, and those of all other words are joined.
 """
 
 from __future__ import annotations
@@ -17,30 +18,34 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from .common import ROW, map_texts, prepare_python, slices, stored, sums, table, with_rows, words
+from .common import ROW, map_texts, placed, prepare_python, slices, stored, sums, table, with_rows, words
 
 #: Ends each text. No word holds a space.
 END = " "
 WORD_ITEMS, ENDING_ITEMS, CLASSES, ROUNDS = 800, 200, 40, 6
-#: Most frequent words, whose counts are sent to all tasks.
+#: Most frequent words, whose counts and classes are sent to all tasks.
 FREQUENT = 200_000
 
 
 @dataclass
 class ClassModel:
     """``item_class[i]`` is the class of item i; ``log_step`` and ``log_size`` are log10 of P(class | class before)
-    and of the words' denominator in a class. ``counts`` is the table of all words' training counts."""
+    and of the words' denominator in a class. ``frequent`` numbers the frequent words, with their training ``counts`` and
+    ``classes`` (and one more for words not in it); ``rare`` is a table of the other training words' ``n`` and ``class``."""
 
     items: dict[str, int]
     item_class: np.ndarray
     log_step: np.ndarray
     log_size: np.ndarray
     frequent: dict[str, int]
+    counts: np.ndarray
+    classes: np.ndarray
+    rare: DataFrame
     texts: int
     tokens: int
     distinct: int
-    counts: DataFrame
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -142,34 +147,137 @@ def exchange(pairs: np.ndarray, classes: int, rounds: int) -> np.ndarray:
     return own
 
 
+def log_steps(steps: np.ndarray) -> np.ndarray:
+    """log10 of P(class | class before) from the counts of class pairs."""
+    share = (steps.sum(0) + 1) / (steps.sum() + CLASSES)
+    return np.log10((steps + share) / (steps.sum(1, keepdims=True) + 1))
+
+
+def count_neighbours(docs: DataFrame, items: dict[str, int], own: np.ndarray) -> DataFrame:
+    """``word``, ``near``, ``n``: how often each class precedes (its number) or follows (``CLASSES`` more) each word."""
+
+    def count(batches):
+        for batch in batches:
+            for part in slices(batch):
+                coded, ends = words(part.column("text"))
+                found = pa.concat_arrays([coded.dictionary, pa.array([END], coded.dictionary.type)])
+                code = np.insert(coded.indices.to_numpy().astype(np.int64), ends[1:], len(found) - 1)
+                kind = own[item_numbers(found.to_pylist(), items)][code]
+                before, after = np.roll(kind, 1), np.roll(kind, -1)  # each text ends with, and so the next one follows, an end
+                near, n = np.unique(np.concatenate([code * 2 * CLASSES + before, (code * 2 + 1) * CLASSES + after]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([found.take(pa.array(near // (2 * CLASSES))), pa.array((near % (2 * CLASSES)).astype(np.int32)), pa.array(n)],
+                                                 names=["word", "near", "n"])
+
+    return docs.select("text").mapInArrow(count, "word string, near int, n long").groupBy("word", "near").agg(F.sum("n").alias("n"))
+
+
+def choose_classes(neighbours: DataFrame, clustered: dict[str, int], steps: np.ndarray) -> DataFrame:
+    """``word``, ``n``, ``class``: that in ``clustered``, or else the one that makes the word's neighbours and itself most likely."""
+    log_step, log_size = log_steps(steps), np.log10(steps.sum(0) + 1)
+    fits = np.concatenate([log_step, log_step.T])
+
+    def choose(batches):
+        for batch in batches:
+            near = np.zeros((batch.num_rows, 2 * CLASSES))
+            row = pc.list_parent_indices(batch.column("near")).to_numpy()
+            near[row, pc.list_flatten(batch.column("near")).to_numpy()] = pc.list_flatten(batch.column("times")).to_numpy()
+            n = near[:, :CLASSES].sum(1)
+            best = (near @ fits - n[:, None] * log_size).argmax(1).tolist()
+            kind = [clustered.get(w, c) for w, c in zip(batch.column("word").to_pylist(), best)]
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(n.astype(np.int64)), pa.array(kind, pa.int32())], names=["word", "n", "class"])
+
+    by_word = neighbours.groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("x"))  # two for each class at most
+    return by_word.select("word", F.col("x.near").alias("near"), F.col("x.n").alias("times")).mapInArrow(choose, "word string, n long, class int")
+
+
+def classify(docs: DataFrame, model: ClassModel) -> DataFrame:
+    """The placed ``docs`` with the column ``text`` replaced by its tokens' classes and counts.
+
+    ``kinds`` has a byte for each token's class, ``END`` last, and ``rare_kinds`` those to put in place of
+    some (256 times the token's place, plus the class); ``counted`` is the sum of log10(count + 1).
+    """
+    items, own, texts = model.items, model.item_class, model.texts
+    frequent = docs.sparkSession.sparkContext.broadcast((model.frequent, model.counts, model.classes))
+
+    def measure(found: pa.StringArray) -> list:
+        numbers, counts, classes = frequent.value
+        coded, ends = words(found)
+        distinct, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        number = np.array([numbers.get(w, -1) for w in distinct], np.int64)
+        kind = np.where(number < 0, own[item_numbers(distinct, items)], classes[number]).astype(np.uint8)
+        n, rest = counts[number][codes], (number < 0)[codes]
+        all_ends = (ends + np.arange(len(ends))).astype(np.int32)
+        kinds = np.insert(kind[codes], ends[1:], own[items[END]])
+        rare_ends = pa.array(np.concatenate([[0], np.cumsum(rest)])[ends].astype(np.int32))
+        place = (np.arange(len(codes)) - np.repeat(ends[:-1], np.diff(ends)))[rest]
+        return [pa.array(np.diff(ends) + 1), pa.array(sums((n > 0).astype(np.int64), ends) + (texts > 0)),
+                pa.array(sums(np.log10(n + 1.0), ends) + np.log10(texts + 1)),
+                pa.BinaryArray.from_buffers(pa.binary(), len(found), [None, pa.py_buffer(all_ends), pa.py_buffer(kinds)]),
+                pa.ListArray.from_arrays(rare_ends, coded.filter(pa.array(rest)).cast(pa.string())), pa.ListArray.from_arrays(rare_ends, pa.array(place))]
+
+    measured = stored(map_texts(docs, measure, "n_tokens long, n_known long, counted double, kinds binary, rare array<string>, places array<long>"), "measured")
+    rare = measured.select(*ROW, F.explode(F.arrays_zip("rare", "places")).alias("x")).select(*ROW, F.col("x.rare").alias("word"), "x.places")
+    rare = rare.join(model.rare, "word").groupBy(*ROW).agg(
+        F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_counted"),
+        F.collect_list(256 * F.col("places") + F.col("class")).alias("rare_kinds"))
+    return measured.drop("rare", "places").join(rare, ROW, "left").withColumns({
+        "n_known": F.col("n_known") + F.coalesce("rare_known", F.lit(0)),
+        "counted": F.col("counted") + F.coalesce("rare_counted", F.lit(0.0))}).drop("rare_known", "rare_counted")
+
+
+def token_classes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """From what ``classify`` gives: the classes of all texts' tokens in a row, and where each text's begin and end."""
+    kinds, changed = batch.column("kinds"), batch.column("rare_kinds")
+    ends = np.concatenate([[0], np.cumsum(pc.binary_length(kinds).to_numpy(), dtype=np.int64)])
+    found = np.frombuffer(b"".join(kinds.to_pylist()), np.uint8).astype(np.int64)
+    new = pc.list_flatten(changed).to_numpy()
+    found[ends[pc.list_parent_indices(changed).to_numpy()] + new // 256] = new % 256
+    return found, ends
+
+
+def count_steps(classified: DataFrame) -> np.ndarray:
+    """How often each class follows each class over all texts."""
+
+    def count(batches):
+        steps = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            kind, _ = token_classes(batch)
+            steps += np.bincount(np.roll(kind, 1) * CLASSES + kind, minlength=len(steps))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(steps))), pa.array(steps)], names=["pair", "n"])
+
+    steps = np.zeros(CLASSES * CLASSES)
+    for r in classified.select("kinds", "rare_kinds").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        steps[r.pair] = r.n
+    return steps.reshape(CLASSES, CLASSES)
+
+
 def fit(docs: DataFrame) -> ClassModel:
     """Learn from the column ``text`` of ``docs``. Without rows all words are unknown."""
+    docs = placed(docs)
     counts = stored(count_words(docs), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = most_frequent(counts, FREQUENT)
     names = [END, *[w for w in list(frequent)[:WORD_ITEMS] if w != END]]
     ending = F.concat(F.lit("*"), F.expr("right(word, 2)"))
     rare = counts.filter(~F.col("word").isin(names)).groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"))
-    names += [r.ending for r in rare.orderBy(F.desc("n"), "ending").limit(ENDING_ITEMS).collect()]
-    items = {name: i for i, name in enumerate(names, 1)}
+    endings = [r.ending for r in rare.orderBy(F.desc("n"), "ending").limit(ENDING_ITEMS).collect()]
+    items = {name: i for i, name in enumerate(names + endings, 1)}
     pairs = count_pairs(docs, items)
     own = exchange(pairs, CLASSES, ROUNDS)
     member = np.eye(CLASSES)[own]
-    steps = member.T @ pairs @ member
-    share = (steps.sum(0) + 1) / (steps.sum() + CLASSES)
-    log_step = np.log10((steps + share) / (steps.sum(1, keepdims=True) + 1))
-
-    def kinds(batches):
-        for batch in batches:
-            found = own[item_numbers(batch.column("word").to_pylist(), items)]
-            n = np.bincount(found, minlength=CLASSES)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)), pa.array(n)], names=["class", "n"])
-
-    sizes = steps.sum(0) + 1
-    for r in counts.select("word").mapInArrow(kinds, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).collect():
-        sizes[r["class"]] += r.n
+    clustered = {w: int(own[items[w]]) for w in names}
+    known = stored(choose_classes(count_neighbours(docs, items, own), clustered, member.T @ pairs @ member), "word-classes")
+    is_frequent = F.col("n") >= min(frequent.values(), default=1 << 62)
+    found = known.filter(is_frequent).toArrow()
     texts = counts.filter(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    return ClassModel(items, own, log_step, np.log10(sizes), frequent, texts, tokens, distinct, counts)
+    model = ClassModel(items, own, np.empty(0), np.empty(0), {w: i for i, w in enumerate(found["word"].to_pylist())},
+                       np.append(found["n"].to_numpy(), 0), np.append(found["class"].to_numpy(), 0), known.filter(~is_frequent), texts, tokens, distinct)
+    steps = count_steps(classify(with_rows(docs, "text"), model))
+    sizes = steps.sum(0) + 1
+    for r in known.groupBy("class").count().collect():
+        sizes[r["class"]] += r["count"]
+    model.log_step, model.log_size = log_steps(steps), np.log10(sizes)
+    return model
 
 
 def score(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -179,33 +287,20 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     model's. A null text counts as empty: just its end.
     """
     others = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "base_score", "score")]
-    items, own, frequent = model.items, model.item_class, docs.sparkSession.sparkContext.broadcast(model.frequent)
-    log_step, log_size, end_count = model.log_step, model.log_size, model.texts
-
-    def measure(texts: pa.StringArray) -> list:
-        coded, ends = words(texts)
-        n = np.array([frequent.value.get(w, -1) for w in coded.dictionary.to_pylist()], np.int64)[coded.indices.to_numpy()]
-        kind, all_ends = token_items(coded, ends, items)
-        kind = own[kind]
-        before = np.concatenate([kind[-1:], kind[:-1]])  # each text ends with, and so the next one follows, an end
-        logs = sums(log_step[before, kind] - log_size[kind], all_ends)
-        rest = n < 0
-        rare_ends = np.concatenate([[0], np.cumsum(rest)])[ends].astype(np.int32)
-        rare = pa.ListArray.from_arrays(pa.array(rare_ends), coded.filter(pa.array(rest)).cast(pa.string()))
-        counted = sums(np.log10(np.maximum(n, 0) + 1.0), ends) + np.log10(end_count + 1)
-        known = sums((n > 0).astype(np.int64), ends) + (end_count > 0)
-        return [np.diff(ends) + 1, known, counted, logs, rare]
-
-    measured = map_texts(with_rows(docs, F.struct(*others).alias("doc"), "text"), lambda texts: [x if isinstance(x, pa.Array) else pa.array(x) for x in measure(texts)],
-                         "n_tokens long, n_known long, counted double, class_part double, rare array<string>")
-    measured = stored(measured, "measured")
-    rare = measured.select(*ROW, F.explode("rare").alias("word")).join(model.counts, "word").groupBy(*ROW).agg(
-        F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_counted"))
-    counted = F.col("counted") + F.coalesce("rare_counted", F.lit(0.0))
-    return measured.join(rare, ROW, "left").select(
-        "doc.*", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        (counted - F.col("n_tokens") * float(np.log10(model.tokens + model.distinct + 1))).alias("base_score"),
-        (counted + F.col("class_part")).alias("score"))
+    log_step, log_size = model.log_step, model.log_size
+    classified = classify(with_rows(docs, F.struct(*others).alias("doc"), "text"), model)
+    kept = [f for f in classified.schema if f.name in ("doc", "n_tokens", "n_known", "counted")]
+
+    def add(batches):
+        for batch in batches:
+            kind, ends = token_classes(batch)
+            logs = sums(log_step[np.roll(kind, 1), kind] - log_size[kind], ends)
+            yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in kept], pa.array(logs)], names=[*[f.name for f in kept], "class_part"])
+
+    return classified.mapInArrow(add, T.StructType([*kept, T.StructField("class_part", T.DoubleType())])).select(
+        "doc.*", "n_tokens", "n_known",
+        (F.col("counted") - F.col("n_tokens") * float(np.log10(model.tokens + model.distinct + 1))).alias("base_score"),
+        (F.col("counted") + F.col("class_part")).alias("score"))
 
 
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
