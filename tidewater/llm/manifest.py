@@ -79,7 +79,8 @@ def build(rows: DataFrame, group: str, order: list[str], carried: list[str] | No
     kept = [*(carried or []), "leaf"]
     named = rows.select(F.col(group).alias("_group"), *(F.col(c).alias(f"_by{i}") for i, c in enumerate(order)), *kept)
     by = ["_group", *(f"_by{i}" for i in range(len(order))), "leaf"]
-    placed = stored(sequential_index(named, by, "_at").select("_group", "_at", *kept), "manifest-rows")
+    digests = stored(named, "manifest-digests")  # numbering reads its rows twice, and these are much smaller than texts
+    placed = stored(sequential_index(digests, by, "_at").select("_group", "_at", *kept), "manifest-rows")
     # the place of a tree's first leaf tells the tree, in the same order
     trees = placed.groupBy("_group").agg(F.min("_at").alias("tree"), F.count(F.lit(1)).alias("n"))
     height = F.when(F.col("n") > 1, F.length(F.bin(F.col("n") - 1))).otherwise(0)
@@ -140,10 +141,10 @@ def verify(manifest: Manifest, found: str, carried: list[str]) -> DataFrame:
     Returns the ``carried`` columns, ``leaf``, ``subroot``, ``root``, ``proof_sha256`` (of the
     proof's siblings joined), ``folded_root``, and ``verified``: whether that is the root.
     """
-    root = manifest.top.trees.select(F.col("subroot").alias("root"))
-    tops = prove(manifest.top, ["subtree"]).select(
+    root = manifest.top.trees.select("tree", F.col("subroot").alias("root"))
+    tops = prove(manifest.top, ["subtree"]).join(root, "tree").select(
         F.col("subtree").alias("tree"), F.col("pos").alias("top_pos"), F.col("leaf").alias("subroot"),
-        F.col("siblings").alias("top_siblings")).crossJoin(F.broadcast(root))
+        F.col("siblings").alias("top_siblings"), "root")
     rows = prove(manifest, carried).join(sized(stored(tops, "manifest-tops")), "tree")
     proof = F.sha2(F.array_join(F.concat("siblings", "top_siblings"), ""), 256)
     folded = fold(fold(F.col(found), F.col("pos"), F.col("siblings")), F.col("top_pos"), F.col("top_siblings"))
