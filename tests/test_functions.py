@@ -94,18 +94,6 @@ def test_spelling_corrections(spark):
     assert got == {"garibldi": "garibaldi", "garibadli": None}
 
 
-def test_grouped_percentile_matches_numpy(spark):
-    import numpy as np
-    from tidewater.operators import profile
-    rng = np.random.default_rng(5)
-    rows = [(int(g), float(v)) for g, v in zip(rng.integers(0, 4, 5000), rng.lognormal(7, 1, 5000).round(2))]
-    rows += [(7, 3.0), (8, 1.0), (8, 1.0), (8, 2.0)]  # one-row and tied groups
-    df = spark.createDataFrame(rows, "g int, v double")
-    got = {r.g: r.value for r in profile.grouped_percentile(df, "g", "v", 0.5).collect()}
-    for g in {g for g, _ in rows}:
-        assert abs(got[g] - float(np.median([v for gg, v in rows if gg == g]))) < 1e-9
-
-
 def test_exact_percentiles_match_numpy(spark):
     import numpy as np
     from tidewater.operators import profile

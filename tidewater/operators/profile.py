@@ -1,22 +1,19 @@
 """Table profiling: value counts, summaries, histograms, cardinality, type narrowing, codes.
 
-Whole-column statistics are single aggregations. Exact percentiles use distributed
-selection: a histogram of the column is counted in one pass, the bucket holding the wanted
-rank is kept, and the search narrows until few enough values remain to sort on the driver,
-so no task or driver ever holds a whole column.
+Whole-column statistics are single aggregations, and exact percentiles come from a few passes
+over all columns together, so no task or driver ever holds a whole column.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.session import materialize
-
-SELECT_LIMIT = 50_000
-BUCKETS = 1024
+from tidewater.operators.quantiles import exact_quantiles, quantile_columns
 
 
 def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -59,55 +56,10 @@ def _rint2(c: Column) -> Column:
     return F.rint(c * 100) / 100
 
 
-def kth_smallest(df: DataFrame, col: str, ranks: list[int]) -> dict[int, float]:
-    """Exact order statistics (0-based ranks) of a numeric column, by distributed selection."""
-    x = F.col(col).cast("double")
-    vals = df.select(x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
-    out: dict[int, float] = {}
-    for k in sorted(set(ranks)):
-        sub, below = vals, 0
-        while True:
-            stats = sub.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
-            if stats["n"] <= SELECT_LIMIT or stats["lo"] == stats["hi"]:
-                if stats["lo"] == stats["hi"]:
-                    out[k] = stats["lo"]
-                else:
-                    xs = sorted(r["x"] for r in sub.collect())
-                    out[k] = xs[k - below]
-                break
-            lo, hi = stats["lo"], stats["hi"]
-            width = (hi - lo) / BUCKETS
-            bucket = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)), F.lit(BUCKETS - 1)).cast("int")
-            hist = sorted((r["b"], r["n"]) for r in sub.groupBy(bucket.alias("b")).agg(
-                F.count(F.lit(1)).alias("n")).collect())
-            acc = below
-            for b, n in hist:
-                if acc + n > k:
-                    sub = sub.where(bucket == b)
-                    below = acc
-                    break
-                acc += n
-    return out
-
-
 def exact_percentiles(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
     """Percentiles with linear interpolation between closest ranks (as NumPy and Spark's percentile)."""
-    x = F.col(col).cast("double")
-    n = df.where(x.isNotNull() & ~F.isnan(x)).count()
-    if n == 0:
-        return [None for _ in probs]
-    need = []
-    for p in probs:
-        pos = (n - 1) * p
-        need += [math.floor(pos), math.ceil(pos)]
-    kth = kth_smallest(df, col, need)
-    res = []
-    for p in probs:
-        pos = (n - 1) * p
-        lo_k, hi_k = math.floor(pos), math.ceil(pos)
-        frac = pos - lo_k
-        res.append(kth[lo_k] + (kth[hi_k] - kth[lo_k]) * frac)
-    return res
+    found = {r["prob"]: r["value"] for r in exact_quantiles(df, [col], probs).collect()}
+    return [found.get(float(p)) for p in probs]
 
 
 def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -118,10 +70,10 @@ def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
         aggs += [F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__std"),
                  F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
     stats = df.agg(*aggs).first()
+    medians = {r["column"]: r["value"] for r in exact_quantiles(df, columns, [0.5]).collect()}
     rows = []
     for c in columns:
-        med = exact_percentiles(df, c, [0.5])[0]
-        vals = [stats[f"{c}__mean"], stats[f"{c}__std"], med, stats[f"{c}__min"], stats[f"{c}__max"]]
+        vals = [stats[f"{c}__mean"], stats[f"{c}__std"], medians.get(c), stats[f"{c}__min"], stats[f"{c}__max"]]
         rows.append((c, *[None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v) for v in vals]))
     spark = df.sparkSession
     out = spark.createDataFrame(rows, "column string, mean double, std double, median double, min double, max double")
@@ -237,13 +189,20 @@ def narrow_types(df: DataFrame, columns: list[str], max_loss: float = 0.001, avg
     return df.sparkSession.createDataFrame(rows, "column string, chosen string, max_loss double, mean_loss double")
 
 
-def quantile_box(df: DataFrame, cols: list[str], lo: float = 0.05, hi: float = 0.95) -> DataFrame:
-    """Rows inside the inclusive [lo, hi] percentile band of every column (bands from the untrimmed rows)."""
-    cond = F.lit(True)
-    for c in cols:
-        a, b = exact_percentiles(df, c, [lo, hi])
-        cond = cond & F.col(c).between(a, b)
-    return df.where(cond)
+def quantile_box(df: DataFrame, cols: list[str], lo: float = 0.05, hi: float = 0.95, by: list[str] | None = None) -> DataFrame:
+    """Rows inside the inclusive [lo, hi] percentile band of every column, in their group of ``by`` if given.
+
+    Bands come from the untrimmed rows, all of them together.
+    """
+    found = exact_quantiles(df, cols, [lo, hi], by)
+    if not by:
+        band = {(r["column"], r["prob"]): r["value"] for r in found.collect()}
+        return df.where(reduce(and_, (F.col(c).between(band.get((c, lo)), band.get((c, hi))) for c in cols)))
+    names = {f"_{side}{i}": (c, p) for i, c in enumerate(cols) for side, p in (("lo", lo), ("hi", hi))}
+    bands = quantile_columns(found, by, names).select(*(F.col(c).alias(f"_by{i}") for i, c in enumerate(by)), *names)
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_by{i}")) for i, c in enumerate(by)))
+    inside = reduce(and_, (F.col(c).between(F.col(f"_lo{i}"), F.col(f"_hi{i}")) for i, c in enumerate(cols)))
+    return df.join(bands, same).where(inside).select(*df.columns)
 
 
 def page_of(df: DataFrame, order: list[Column], page: int, size: int) -> DataFrame:
@@ -254,56 +213,3 @@ def page_of(df: DataFrame, order: list[Column], page: int, size: int) -> DataFra
     top = df.orderBy(*order).limit(page * size)
     w = Window.orderBy(*order)
     return top.withColumn("pos", F.row_number().over(w).cast("long")).where(F.col("pos") > (page - 1) * size)
-
-
-def grouped_percentile(df: DataFrame, group: str, col: str, p: float, rounds: int = 3) -> DataFrame:
-    """Exact percentile (linear interpolation) of ``col`` per ``group``, without buffering a group.
-
-    For each group and each of the two ranks around the percentile position, a few rounds of
-    per-group histograms (groups × buckets counts) narrow the value range to one bucket; the
-    few values left are ranked with a window. Returns (group, value).
-    """
-    x = F.col(col).cast("double")
-    vals = df.select(group, x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
-    stats = vals.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
-    pos = (F.col("n") - 1) * F.lit(p)
-    targets = stats.select(group, "n", "lo", "hi", pos.alias("pos"), F.explode(F.array(
-        F.floor(pos).cast("long"), F.ceil(pos).cast("long"))).alias("k")).dropDuplicates([group, "k"])
-    state = targets.select(group, "k", "lo", "hi", F.lit(0).cast("long").alias("below"))
-    cand_filter = None
-    for _ in range(rounds):
-        w = (F.col("hi") - F.col("lo")) / F.lit(BUCKETS)
-        bucket = F.when(w > 0, F.least(F.floor((F.col("x") - F.col("lo")) / w), F.lit(BUCKETS - 1))) \
-            .otherwise(F.lit(0)).cast("int")
-        cand = vals.join(state, group).where((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
-        if cand_filter is not None:
-            cand = cand.where(cand_filter)
-        hist = cand.groupBy(group, "k", "lo", "hi", "below", bucket.alias("b")).agg(F.count(F.lit(1)).alias("c"))
-        run = Window.partitionBy(group, "k").orderBy("b")
-        hist = hist.withColumn("cum", F.sum("c").over(run.rowsBetween(Window.unboundedPreceding, 0)))
-        hit = hist.where((F.col("below") + F.col("cum") - F.col("c") <= F.col("k")) & (F.col("below") + F.col("cum")
-                                                                                        > F.col("k")))
-        width = (F.col("hi") - F.col("lo")) / F.lit(BUCKETS)
-        state = hit.select(group, "k", "lo", "hi", "b", (F.col("below") + F.col("cum") - F.col("c")).alias("below"),
-                           width.alias("w"))
-        # the next round keeps the chosen bucket, expressed with this round's bounds
-        state = state.select(group, "k", F.col("lo").alias("lo0"), F.col("w").alias("w0"), F.col("b").alias("b0"),
-                             "below",
-                             (F.col("lo") + F.col("b") * F.col("w")).alias("lo"),
-                             F.when(F.col("w") > 0, F.col("lo") + (F.col("b") + 1) * F.col("w"))
-                             .otherwise(F.col("hi")).alias("hi"))
-        state = materialize(state)
-        cand_filter = (F.when(F.col("w0") > 0, F.least(F.floor((F.col("x") - F.col("lo0")) / F.col("w0")),
-                                                        F.lit(BUCKETS - 1))).otherwise(F.lit(0)) == F.col("b0"))
-        state_cols = [group, "k", "lo", "hi", "below", "lo0", "w0", "b0"]
-        state = state.select(*state_cols)
-    # rows left in each (group, k) candidate set are few; rank them exactly
-    cand = vals.join(state, group).where(cand_filter & (F.col("x") >= F.col("lo0")))
-    rn = F.row_number().over(Window.partitionBy(group, "k").orderBy("x")) - 1
-    kth = (cand.withColumn("_r", rn).where(F.col("below") + F.col("_r") == F.col("k"))
-           .select(group, "k", F.col("x").alias("v")))
-    joined = targets.join(kth, [group, "k"])
-    lo_v = F.min_by("v", "k")
-    hi_v = F.max_by("v", "k")
-    frac = F.first("pos") - F.floor(F.first("pos"))
-    return joined.groupBy(group).agg((lo_v + (hi_v - lo_v) * frac).alias("value"))

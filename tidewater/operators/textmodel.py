@@ -128,3 +128,15 @@ def saliency(scores: DataFrame) -> DataFrame:
     sal = F.when(F.col("mx") > 0, F.col("z.norm") / F.col("mx")).otherwise(F.lit(0.0))
     return out.select("doc_id", F.col("pos").cast("int"), F.col("z.token").alias("token"),
                       F.col("z.norm").alias("norm"), sal.alias("saliency"))
+
+
+def hidden_states(scores: DataFrame, size: int) -> DataFrame:
+    """One vector per document and layer: the mean of its tokens' gradient vectors.
+
+    Tokens without ``size`` values are skipped, and documents without any other token.
+    """
+    usable = F.filter("grads", lambda g: (F.size(g) == size) & ~F.exists(g, lambda x: x.isNull()))
+    rows = scores.select("doc_id", "layer", usable.alias("usable")).where(F.size("usable") > 0)
+    mean = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.aggregate(
+        "usable", F.lit(0.0), lambda total, g: total + F.get(g, i), lambda total: total / F.size("usable")))
+    return rows.select("doc_id", "layer", mean.alias("vector"))

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import text as tx
-from tidewater.operators import linkage, listings, profile, searches, spatial
+from tidewater.operators import linkage, listings, searches, spatial
+from tidewater.operators.quantiles import exact_quantiles, quantile_columns
 from tidewater.plans.stages import files_digest, read_marker, run_stage, write_marker
 from tidewater.session import materialize, shared_dir
 from tidewater.sources.tables import Tables
@@ -300,8 +301,7 @@ def listing_price_history(spark: SparkSession, root: str) -> DataFrame:
 def zone_price_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per zone: current listings and median, lowest and highest price per m².
 
-    The median is exact and computed per zone by histogram refinement, so no zone's values
-    are ever buffered in one task.
+    The medians are exact, and no zone's values are ever buffered in one task.
     """
     current, _ = _current_geocoded(spark, root)
     rows = materialize(current.where(F.col("zone_id").isNotNull())
@@ -310,7 +310,7 @@ def zone_price_summary(spark: SparkSession, root: str) -> DataFrame:
                                        F.count(F.lit(1)).alias("n_listings"),
                                        F.min("price_per_sqm").alias("min_ppsqm"),
                                        F.max("price_per_sqm").alias("max_ppsqm"))
-    med = profile.grouped_percentile(rows, "zone_id", "price_per_sqm", 0.5).withColumnRenamed("value", "median_ppsqm")
+    med = exact_quantiles(rows, ["price_per_sqm"], [0.5], ["zone_id"]).select("zone_id", F.col("value").alias("median_ppsqm"))
     return base.join(med, "zone_id", "left").select("zone_id", "zone_name", "n_listings", "median_ppsqm",
                                                     "min_ppsqm", "max_ppsqm")
 
@@ -328,6 +328,6 @@ def band_quartiles(rows: DataFrame) -> DataFrame:
     result = rows.groupBy("band", "zone_id", "condition_band").agg(
         F.min("zone_name").alias("zone_name"), F.count("*").alias("n_listings"), F.count("price_per_sqm").alias("n_priced"))
     result = result.withColumn("zone_name", F.min("zone_name").over(Window.partitionBy("zone_id")))
-    for name, share in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
-        result = result.join(profile.grouped_percentile(rows, "band", "price_per_sqm", share).withColumnRenamed("value", name), "band", "left")
-    return result.drop("band")
+    quartiles = {name: ("price_per_sqm", share) for name, share in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))}
+    found = exact_quantiles(rows, ["price_per_sqm"], [0.25, 0.5, 0.75], ["band"])
+    return result.join(quantile_columns(found, ["band"], quartiles), "band", "left").drop("band")

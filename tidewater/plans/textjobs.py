@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions import text as tx
-from tidewater.operators import profile, textmodel
+from tidewater.operators import profile, projection, textmodel
 from tidewater.session import materialize, ship_package, work_dir
 from tidewater.sources.tables import Tables
 
@@ -31,6 +31,15 @@ def text_length_profile(spark: SparkSession, root: str, q: float = 0.99) -> Data
     return lengths.groupBy("len").agg(F.count(F.lit(1)).alias("n")).withColumn("p99", F.lit(p99).cast("double"))
 
 
+def layer_projection_trim(spark: SparkSession, root: str, size: int = 8) -> DataFrame:
+    """Plot data of a text model's layers: hidden states on each layer's two main axes, without its outliers."""
+    t = Tables(spark, root)
+    points = materialize(projection.project_groups(textmodel.hidden_states(t.token_scores, size), "layer"))
+    kept = profile.quantile_box(points, ["x", "y"], by=["layer"])
+    labels = t.posts.select(F.col("post_id").alias("doc_id"), F.when(F.col("sentiment") == 4, 1).otherwise(F.col("sentiment")).alias("sentiment"))
+    return kept.join(labels, "doc_id", "left").select("doc_id", "layer", "x", "y", "sentiment")
+
+
 def sentiment_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     return textmodel.stratified_split(textmodel.labelled(Tables(spark, root).posts), seed=seed)
 
