@@ -272,17 +272,25 @@ def zone_min_rows(spark: SparkSession, root: str) -> DataFrame:
     return zone_min_rows_from(rows).select("card_id", "zone_id", "price")
 
 
-def _current_geocoded(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def _current_geocoded(spark: SparkSession, root: str) -> DataFrame:
+    """The newest card of each url, cleaned, with its gazetteer address; only these cards are looked up."""
     t = Tables(spark, root)
-    newest = listings.newest_card_ids(t.listings)
-    cleaned = listings.clean_listings(t.listings.join(newest, "card_id", "left_semi"))
-    resolved = materialize(address_geocoding(spark, root))
-    return cleaned.join(resolved.select("card_id", "zone_id", "zone_name"), "card_id"), resolved
+    cleaned = materialize(listings.clean_listings(t.listings.join(listings.newest_card_ids(t.listings), "card_id", "left_semi")))
+    resolved, _ = geocode_from(cleaned, gazetteer(spark, root))
+    return cleaned.join(resolved.select("card_id", "zone_id", "zone_name", "matched_address", "lat", "lon"), "card_id")
+
+
+def current_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Each url's newest card with its location features and when the url was first seen."""
+    t = Tables(spark, root)
+    current = materialize(_current_geocoded(spark, root))
+    seen = t.listings.groupBy("url").agg(F.min("fetched_at").alias("first_seen"))
+    return current.join(enrich_from(current, t), "card_id").join(seen, "url")
 
 
 def listing_digest(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """For each saved search, the k newest current listings that meet it."""
-    current, _ = _current_geocoded(spark, root)
+    current = _current_geocoded(spark, root)
     hits = searches.newest_hits(materialize(current), Tables(spark, root).saved_searches, k)
     return hits.select("search_id", "rank", "card_id", "url", "fetched_at", "price", "area", "rooms", "zone_id", "zone_name")
 
@@ -303,7 +311,7 @@ def zone_price_summary(spark: SparkSession, root: str) -> DataFrame:
 
     The medians are exact, and no zone's values are ever buffered in one task.
     """
-    current, _ = _current_geocoded(spark, root)
+    current = _current_geocoded(spark, root)
     rows = materialize(current.where(F.col("zone_id").isNotNull())
                        .select("zone_id", "zone_name", "price_per_sqm"))
     base = rows.groupBy("zone_id").agg(F.first("zone_name").alias("zone_name"),
@@ -317,7 +325,7 @@ def zone_price_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_listing_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per zone and condition band: current listings and exact quartiles of their price per m²."""
-    current, _ = _current_geocoded(spark, root)
+    current = _current_geocoded(spark, root)
     return band_quartiles(current.where(F.col("zone_id").isNotNull()))
 
 
