@@ -1,15 +1,13 @@
 """Spatial features: place layers, radius counts and nearest places, as equi-joins.
 
 Points and places are turned into Earth-centred (x, y, z) km once. A pair within arc
-distance r lies in neighbouring cubes of side r (a chord never exceeds its arc), so:
+distance r lies in neighbouring cubes of side r (a chord never exceeds its arc).
 
-* radius counts join each point's cube id to the 27 neighbouring cube ids of each place
-  at the largest radius, and count pairs per radius in one pass;
-* nearest-place search (no distance limit) runs level by level with growing cube sides;
-  a point is settled at the first level whose best candidate lies within the cube side
-  (no unseen place can be closer), and only unsettled points go on to the next level. At
-  the last level the side exceeds the Earth's diameter, so every remaining point sees all
-  places of its category. Ties go to the smaller place id.
+Nearest-place search (no distance limit) runs level by level with growing cube sides; a point
+is settled at the first level whose best candidate lies within the cube side (no unseen place
+can be closer), and only unsettled points go on to the next level. At the last level the side
+exceeds the Earth's diameter, so every remaining point sees all places of its category. Ties go
+to the smaller place id.
 
 Skewed cubes (a dense centre) are split by adaptive execution's skew-join handling, and a
 small place side is broadcast by its measured size.
@@ -23,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import geo
+from tidewater.operators.radius import radius_counts
 from tidewater.session import materialize
 
 # Supermarket brands kept as store places, in priority order for name matching.
@@ -144,35 +143,6 @@ def _pairs_within(p: DataFrame, q: DataFrame, side: float, keys=()) -> DataFrame
             .withColumn("dist", geo.distance_xyz("p_", "q_")))
 
 
-def radius_counts(points: DataFrame, places: DataFrame, id_col: str, radii: dict[str, float],
-                  strict: bool = False, category: str | None = None,
-                  categories: dict[str, str] | None = None) -> DataFrame:
-    """Count places within each radius of every point; zero when none.
-
-    ``radii`` maps output column → radius (km); a pair counts when distance ≤ r, or < r with
-    ``strict``. With ``category``, ``categories`` maps output column → category value and
-    counts only that category at the largest radius. One join at the largest radius serves
-    every count.
-    """
-    side = max(radii.values())
-    p = _points_xyz(points, id_col)
-    extra = [category] if category else []
-    q = _places_xyz(places, extra)
-    pairs = _pairs_within(p, q, side)
-    near = (F.col("dist") < side) if strict else (F.col("dist") <= side)
-    pairs = pairs.where(near)
-    aggs = []
-    for name, r in radii.items():
-        cond = (F.col("dist") < r) if strict else (F.col("dist") <= r)
-        aggs.append(F.count_if(cond).alias(name))
-    for name, value in (categories or {}).items():
-        aggs.append(F.count_if(F.col(category) == value).alias(name))
-    counts = pairs.groupBy(id_col).agg(*aggs)
-    names = list(radii) + list(categories or {})
-    out = points.select(id_col).join(counts, id_col, "left")
-    return out.select(id_col, *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
-
-
 def nearest_place(points: DataFrame, places: DataFrame, id_col: str, place_id: str, carry=(),
                   category: str | None = None, categories=None, start_km: float = 2.0,
                   factor: float = 4.0) -> DataFrame:
