@@ -58,6 +58,20 @@ def test_fuzzy_match_equals_all_pairs(spark, sf001):
     assert len(want) > 0
 
 
+def test_odd_keys_equal_all_pairs(spark):
+    streets = ["rossi via", "verdi via", "8 2001 ottobre via", "8 marzo via", "rossi viale", "via", "25 aprile piazza", "marzo rossi via"]
+    entries = [(i, " ".join(sorted(f"{s} {n}".split())), f"{s} {n}".strip()) for i, (s, n) in enumerate(
+        (s, n) for s in streets for n in ("1", "2", "10", "10 a", "30", "", "8"))]
+    keys = ["via", "12 via", "10", "1 2", "8 10 2001", "8 10 2001 via", "10 30 8 via", "rossi", "rossi via", "neri via", "9 marzo via", "2001 8 ottobre",
+            "bianchi rossi verdi via", "via via", "marzo rossi via viale", "a via", "0 via"]
+    queries = [(f"{k}/{address}", k, address) for k in keys for address in (k, "no number", f"x {k.split()[0]}")]
+    gazetteer = spark.createDataFrame([(i, k, a, 1, "z", 1, 45.0, 9.0) for i, k, a in entries],
+                                      "first_civic_id long, key string, address string, zone_id int, zone_name string, municipio int, lat double, lon double")
+    got = linkage.token_overlap_match(spark.createDataFrame(queries, "qid string, key string, address string"), gazetteer)
+    want = brute_force(queries, entries)
+    assert {r.qid: (r.matched_address, round(r.score, 9)) for r in got.collect()} == want and len(want) > 20
+
+
 def levenshtein(a: str, b: str) -> int:
     prev = list(range(len(b) + 1))
     for i, ca in enumerate(a, 1):

@@ -123,15 +123,39 @@ def apply_corrections(keyed: DataFrame, corrections: DataFrame, id_col: str = "c
 
 # ---------------------------------------------------------------- fuzzy match
 
-def _weight2(tokens: Column) -> Column:
-    """Doubled weight of a token array: 2 per word, 1 per digit run (so 0.5 becomes an integer)."""
-    return F.aggregate(tokens, F.lit(0), lambda acc, t: acc + F.when(t.rlike("^[0-9]+$"), 1).otherwise(2))
-
-
 def _distinct_tokens(key: str) -> Column:
     return F.array_distinct(F.filter(F.split(F.col(key), " "), lambda t: t != F.lit("")))
 
 
+def _with_parts(rows: DataFrame) -> DataFrame:
+    """``rows`` with the distinct words of their key, sorted, and its distinct digit runs."""
+    tokens = _distinct_tokens("key")
+    return (rows.withColumn("words", F.sort_array(F.filter(tokens, lambda t: ~t.rlike("^[0-9]+$"))))
+            .withColumn("digits", F.sort_array(F.filter(tokens, lambda t: t.rlike("^[0-9]+$")))))
+
+
+def _street_matches(wanted: DataFrame, streets: DataFrame, num: int, den: int) -> DataFrame:
+    """``words``, ``street`` and their ``common`` words, for streets that can have the best entry of a query with ``words``.
+
+    ``wanted`` has each combination of words once, with the most digit runs of its queries.
+    Of a query's words only the rarest are looked up, so many that a street with none of them
+    has too few words in common.
+    """
+    n_words = F.size("words")
+    # common words needed at least, if all digit runs agree: 2 * common + runs > share * (2 * words + runs)
+    needed = F.greatest(F.lit(0), F.floor((2 * n_words * num - F.col("most_runs") * (den - num)) / (2 * den)) + 1)
+    spread = streets.select("street", F.explode("street").alias("token"))
+    frequency = spread.groupBy("token").agg(F.count(F.lit(1)).alias("n_streets"))
+    tokens = wanted.select("words", needed.alias("needed"), n_words.alias("n"), F.explode("words").alias("token"))
+    rarest = F.row_number().over(Window.partitionBy("words").orderBy("n_streets", "token"))
+    probed = (tokens.join(frequency, "token", "left").fillna(0, ["n_streets"]).withColumn("place", rarest)
+              .where(F.col("place") <= F.col("n") - F.greatest("needed", F.lit(1)) + 1))
+    found = probed.select("words", "token").join(spread, "token").select("words", "street").distinct()
+    found = found.withColumn("common", F.size(F.array_intersect("words", "street"))).join(wanted, "words")
+    most = F.max("common").over(Window.partitionBy("words"))
+    return found.withColumn("most", most).where(2 * F.col("common") + F.col("most_runs") >= 2 * F.col("most")).select("words", "street", "common")
+
+
 def token_overlap_match(queries: DataFrame, gazetteer: DataFrame, threshold: float = 0.6) -> DataFrame:
     """Best gazetteer entry for each query by weighted token containment.
 
@@ -142,54 +166,45 @@ def token_overlap_match(queries: DataFrame, gazetteer: DataFrame, threshold: flo
     a query without a number takes the candidates holding the lower median number of the
     tied ones, then the smallest first civic id.
 
-    Candidates come from prefix filtering: each query's tokens are ordered rarest first
-    (by gazetteer document frequency) and only the leading tokens are probed, as many as
-    are needed so that a candidate sharing none of them cannot pass the threshold. The
-    surviving pairs are then scored exactly. Scores compare as integers, so a score of
-    exactly the threshold is rejected.
+    Words are compared once for all queries and all entries with the same ones. What is left
+    of the entries that a combination of words can match is an index of their house numbers,
+    where equal numbers count as one, so that "via 12" meets each number once and not every
+    address of every street. Scores compare as integers, so a score of exactly the threshold
+    is rejected.
 
     Returns qid, matched_address, score, zone_id, zone_name, municipio, lat, lon.
     """
     num, den = int(round(threshold * 1000)), 1000
-    g_info = gazetteer.select(
-        F.col("first_civic_id").alias("gid"), _distinct_tokens("key").alias("g_toks"),
-        F.col("address").alias("matched_address"), "zone_id", "zone_name", "municipio", "lat", "lon",
-        F.coalesce(F.regexp_extract("address", "([0-9]+)", 1).try_cast("double"),
-                   F.lit(float("inf"))).alias("cnum"))
-    g_tok = gazetteer.select(F.col("first_civic_id").alias("gid"), F.explode(_distinct_tokens("key")).alias("token"))
-    doc_freq = g_tok.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-
-    q_info = queries.select(
-        "qid", _distinct_tokens("key").alias("q_toks"),
-        F.regexp_extract("address", r"(?U)\b([0-9]+)\b", 1).try_cast("double").alias("qnum")
-    ).withColumn("tot2", _weight2(F.col("q_toks")))
-    q_tok = (q_info.select("qid", "tot2", F.explode("q_toks").alias("token"))
-             .withColumn("w2", F.when(F.col("token").rlike("^[0-9]+$"), 1).otherwise(2))
-             .join(doc_freq, "token", "left").fillna(0, ["df"]))
-    rarest_first = Window.partitionBy("qid").orderBy("df", "token").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = (q_tok.withColumn("before", F.coalesce(F.sum("w2").over(rarest_first), F.lit(0)))
-              .where((F.col("tot2") - F.col("before")) * den > F.col("tot2") * num)
-              .select("qid", "token"))
-    pairs = prefix.join(g_tok, "token").select("qid", "gid").distinct()
-
-    scored = (pairs.join(q_info, "qid").join(g_info, "gid")
-              .withColumn("ov2", _weight2(F.array_intersect("q_toks", "g_toks")))
+    number = F.coalesce(F.regexp_extract("address", "([0-9]+)", 1).try_cast("double"), F.lit(float("inf")))
+    entries = materialize(_with_parts(gazetteer).groupBy(F.col("words").alias("street"), F.col("digits").alias("runs"), number.alias("cnum"))
+                          .agg(F.count(F.lit(1)).alias("n"), F.min("first_civic_id").alias("gid")))
+    asked = materialize(_with_parts(queries).select(
+        "qid", "words", "digits", F.regexp_extract("address", r"(?U)\b([0-9]+)\b", 1).try_cast("double").alias("qnum"),
+        (2 * F.size("words") + F.size("digits")).alias("tot2")))
+
+    wanted = materialize(asked.groupBy("words").agg(F.max(F.size("digits")).alias("most_runs")))
+    by_words = _street_matches(wanted, entries.select("street").distinct(), num, den).join(entries, "street")
+    # digit runs alone pass the threshold only if there are many more of them than words
+    alone = asked.where(F.size("digits") * (den - num) > 2 * F.size("words") * num)
+    by_digits = (alone.select("words", F.explode("digits").alias("run")).distinct()
+                 .join(entries.select("*", F.explode("runs").alias("run")), "run").drop("run").distinct().withColumn("common", F.lit(0)))
+    index = materialize(by_words.select("words", "common", "runs", "cnum", "n", "gid").unionByName(
+        by_digits.select("words", "common", "runs", "cnum", "n", "gid")).groupBy("words", "common", "runs", "cnum").agg(
+        F.sum("n").alias("n"), F.min("gid").alias("gid")))
+
+    scored = (asked.join(index, "words").withColumn("ov2", 2 * F.col("common") + F.size(F.array_intersect("digits", "runs")))
               .where(F.col("ov2") * den > F.col("tot2") * num))
     per_q = Window.partitionBy("qid")
-    by_num = Window.partitionBy("qid").orderBy("cnum", "gid")
-    by_gap = Window.partitionBy("qid").orderBy("gap", "gid")
-    tied = (scored.withColumn("best", F.max("ov2").over(per_q)).where(F.col("ov2") == F.col("best"))
-            .withColumn("rn", F.row_number().over(by_num))
-            .withColumn("cnt", F.count(F.lit(1)).over(per_q)))
-    tied = (tied.withColumn("med", F.max(F.when(F.col("rn") == F.floor((F.col("cnt") - 1) / 2) + 1, F.col("cnum")))
-                            .over(per_q))
-            .withColumn("gap", F.when(F.col("qnum").isNotNull(), F.abs(F.col("cnum") - F.col("qnum")))
-                        .when(F.col("cnum") == F.col("med"), F.lit(0.0)))
-            .where(F.col("gap").isNotNull())
-            .withColumn("pick", F.row_number().over(by_gap))
-            .where(F.col("pick") == 1))
-    return tied.select("qid", "matched_address", (F.col("ov2") / F.col("tot2")).alias("score"),
-                       "zone_id", "zone_name", "municipio", "lat", "lon")
+    tied = scored.withColumn("best", F.max("ov2").over(per_q)).where(F.col("ov2") == F.col("best"))
+    upto = F.sum("n").over(per_q.orderBy("cnum"))
+    middle = F.floor((F.sum("n").over(per_q) - 1) / 2) + 1
+    tied = (tied.withColumn("upto", upto).withColumn("middle", middle)
+            .withColumn("med", F.min(F.when(F.col("upto") >= F.col("middle"), F.col("cnum"))).over(per_q)))
+    gap = F.when(F.col("qnum").isNotNull(), F.abs(F.col("cnum") - F.col("qnum"))).when(F.col("cnum") == F.col("med"), F.lit(0.0))
+    chosen = (tied.withColumn("gap", gap).where(F.col("gap").isNotNull()).groupBy("qid", "ov2", "tot2")
+              .agg(F.min(F.struct("gap", "gid")).alias("pick")))
+    return chosen.select("qid", (F.col("ov2") / F.col("tot2")).alias("score"), F.col("pick.gid").alias("first_civic_id")).join(
+        gazetteer, "first_civic_id").select("qid", F.col("address").alias("matched_address"), "score", "zone_id", "zone_name", "municipio", "lat", "lon")
 
 
 def query_number(address: str = "address") -> Column:
@@ -197,11 +212,16 @@ def query_number(address: str = "address") -> Column:
     return F.regexp_extract(F.col(address), r"(?U)\b([0-9]+)\b", 1)
 
 
+def _query_id() -> Column:
+    """What tells apart the queries of a job: their key and house number."""
+    return F.concat_ws("#", "key", "_qn")
+
+
 def fuzzy_match_cards(cards: DataFrame, gazetteer: DataFrame, threshold: float = 0.6) -> DataFrame:
     """token_overlap_match for cards (card_id, key, address), run once per distinct (key, number)."""
     with_q = cards.withColumn("_qn", query_number())
     distinct_q = (with_q.groupBy("key", "_qn").agg(F.min("address").alias("address"))
-                  .withColumn("qid", F.xxhash64("key", "_qn")))
+                  .withColumn("qid", _query_id()))
     distinct_q = materialize(distinct_q)
     matched = token_overlap_match(distinct_q, gazetteer, threshold)
     resolved = distinct_q.join(matched, "qid").drop("qid", "address")
@@ -229,11 +249,11 @@ def geocode_cards(cards: DataFrame, gazetteer: DataFrame, spelling: bool = True,
                                              F.min("address").alias("address"))
     if spelling:
         corrections = spelling_corrections(queries.select("key", "n_rows"), gazetteer, min_len)
-        fixed = apply_corrections(queries.withColumn("qid", F.xxhash64("key", "_qn"))
+        fixed = apply_corrections(queries.withColumn("qid", _query_id())
                                   .withColumn("orig_key", F.col("key")), corrections, "qid")
         fixed = fixed.withColumnRenamed("key", "fixed_key").withColumnRenamed("orig_key", "key")
     else:
-        fixed = queries.withColumn("qid", F.xxhash64("key", "_qn")).withColumn("fixed_key", F.col("key"))
+        fixed = queries.withColumn("qid", _query_id()).withColumn("fixed_key", F.col("key"))
     fixed = materialize(fixed.select("qid", "key", "_qn", "fixed_key", "address"))
     entries = gazetteer_by_key(gazetteer).withColumnRenamed("key", "fixed_key")
     exact = fixed.join(entries, "fixed_key").select(

@@ -95,7 +95,7 @@ def spelling_correction(spark: SparkSession, root: str) -> DataFrame:
 def token_overlap_match(spark: SparkSession, root: str) -> DataFrame:
     """Fuzzy gazetteer match of listings that have no exact key match."""
     g = gazetteer(spark, root)
-    phrases = listings.street_phrases(Tables(spark, root).listings)
+    phrases = materialize(listings.street_phrases(Tables(spark, root).listings))
     unmatched = (linkage.exact_geocode(phrases, g).where(~F.col("matched")).select("card_id", "key")
                  .join(phrases, "card_id"))
     matched = linkage.fuzzy_match_cards(unmatched, g)
