@@ -69,6 +69,19 @@ def test_token_files_keep_order_and_find_damage(spark, tmp_path):
         list(token_files.read_ids(bytes(content)))
 
 
+def test_word_coder_gives_the_ids_of_the_library():
+    from tokenizers import Tokenizer
+
+    coder = token_files.WordCoder(token_files.tokenizer_file())
+    library = Tokenizer.from_str(token_files.tokenizer_file())
+    draw = random.Random(7)
+    pieces = ["İ", "\u0958", "\u0301", "Σ", "ß", "ﬁ", "x", "A", "don't", "'s", "1", "٣", ".", ",", ".,", "=", "_", " ", "\n", "\u3000", "\x85", "中", "\x01", "🙂", "<|", "|>"]
+    texts = ["==_İ,", "a<|endoftext|>b.", "<|startoftext|> x", "<|ENDOFTEXT|>", None, ""]
+    texts += ["".join(draw.choices(pieces, k=draw.randint(1, 12))) for _ in range(20_000)]
+    for got, text in zip(coder.encode(pa.array(texts)).to_pylist(), texts):
+        assert np.frombuffer(got, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, text
+
+
 def test_benchmark_items_are_found_by_exact_containment(spark):
     items = [" ".join(t.split()[:n]) for t, n in zip(made_up_texts(12, 2), range(5, 60, 4))]
     texts = made_up_texts(40, 3)

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import os
 import struct
-from functools import lru_cache
+from functools import lru_cache, reduce
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,18 +41,25 @@ def tokenizer_file(folder: str | None = None) -> str:
         return f.read()
 
 
+@lru_cache(10_000)
+def stays_letter(char: str) -> bool:
+    """Whether ``char`` still ends with a letter in normal form and lower case; some end with a mark then."""
+    return normalize("NFC", char).lower()[-1:].isalpha()
+
+
 class WordCoder:
     """Encodes texts word by word, each distinct word once.
 
     For tokenizers that drop white space and lower-case their input, and so give a text the ids
-    of its words in a row.
+    of its words in a row. Texts that spell out a special token are encoded as a whole.
     """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = True  # words are in lower case, where ordinary text can look like one
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def learn(self, new: list[str]) -> None:
@@ -70,9 +79,17 @@ class WordCoder:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
+        has_special = reduce(pc.or_, (pc.match_substring(texts, token) for token in self.special), pa.nulls(len(texts), pa.bool_()).fill_null(False))
+        if whole := pc.indices_nonzero(has_special.fill_null(False)).to_pylist():
+            rest = self.encode(pc.if_else(has_special, None, texts)).to_pylist()
+            self.tokenizer.encode_special_tokens = False
+            for i in whole:
+                rest[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, "<u4").tobytes()
+            self.tokenizer.encode_special_tokens = True
+            return pa.array(rest, pa.binary())
         coded, ends = words(texts)
         # No token crosses from a letter to a full stop or comma, so these are split off.
-        parts = [(w[:-1], w[-1]) if w[-1] in ".," and w[-2:-1].isalpha() else (w, "") for w in coded.dictionary.to_pylist()]
+        parts = [(w[:-1], w[-1]) if w[-1] in ".," and stays_letter(w[-2:-1]) else (w, "") for w in coded.dictionary.to_pylist()]
         self.known[""] = b""
         self.learn([w for w in {w for part in parts for w in part} if w not in self.known])
         ids = pa.array([self.known[word] + self.known[stop] for word, stop in parts], pa.binary())
