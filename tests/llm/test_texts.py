@@ -126,6 +126,19 @@ def test_line_rules_measure_and_reject(spark):
     assert line_rules.kept_documents(docs).columns == docs.columns
 
 
+def test_frequent_lines_leave_kept_texts(spark):
+    own = made_up_texts(60, 21)
+    pages = [f"Home  | News\n\n{t}\r\n home | NEWS\t\nOnly here {i}" for i, t in enumerate(own)]
+    others = [None, "", *made_up_texts(20, 22)]
+    docs = table(spark, [*pages, *others])
+    kept = {r.doc_id: r for r in line_rules.kept_documents(docs).collect()}
+    for i, text in enumerate(own):
+        if i:
+            assert kept[i].text == f"\n{text}\r\nOnly here {i}" and kept[i].source == "host" and kept[i].kind == "k"
+    for i, text in enumerate(others, len(pages)):
+        assert kept[i].text == text if text else i not in kept
+
+
 def test_pages_that_are_mostly_a_menu_of_many_lines_are_rejected(spark):
     own = made_up_texts(80, 12)
     menu = [" ".join(t.split()[:8]) for t in made_up_texts(12, 13)]

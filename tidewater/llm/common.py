@@ -61,8 +61,8 @@ def with_rows(docs: DataFrame, *columns: str | Column) -> DataFrame:
                                F.col("_metadata.row_index").alias("row_no"))
 
 
-def keep_rows(docs: DataFrame, rows: DataFrame, keep: bool) -> DataFrame:
-    """The placed table ``docs`` with only the rows that ``rows`` names, or (``keep`` false) without them.
+def named_rows(docs: DataFrame, rows: DataFrame, keep: bool = True) -> DataFrame:
+    """The rows of the placed table ``docs`` that ``rows`` names, or (``keep`` false) all others, each as ``row`` with its position.
 
     ``rows`` is packed into one number for each 64 neighbouring rows of a file, small enough to
     be sent to the texts in most cases, so that these needn't be shuffled.
@@ -73,7 +73,12 @@ def keep_rows(docs: DataFrame, rows: DataFrame, keep: bool) -> DataFrame:
     found = with_rows(docs, F.struct("*").alias("row")).select("row", "row_file", "row_no", block).join(
         sized(packed), ["row_file", "block"], "left")
     named = F.coalesce(F.getbit("bits", bit) == 1, F.lit(False))
-    return found.filter(named if keep else ~named).select("row.*")
+    return found.filter(named if keep else ~named).select("row", *ROW)
+
+
+def keep_rows(docs: DataFrame, rows: DataFrame, keep: bool) -> DataFrame:
+    """The placed table ``docs`` with only the rows that ``rows`` names, or (``keep`` false) without them."""
+    return named_rows(docs, rows, keep).select("row.*")
 
 
 def prepare_python(spark: SparkSession) -> None:

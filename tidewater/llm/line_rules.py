@@ -9,12 +9,13 @@ little is rejected.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import ROW, keep_rows, map_texts, placed, sized, stored, sums, table, with_rows, words
+from .common import ROW, keep_rows, map_texts, named_rows, placed, sized, stored, sums, table, with_rows, words
 
 #: A line is frequent if at least so many different documents of a host hold it ...
 LEAST_DOCUMENTS = 10
@@ -45,10 +46,15 @@ def repeated_words(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return sums(marked, ends)
 
 
-def measure(texts: pa.StringArray) -> list:
-    """The measures of each text, and for its distinct lines the hashes and numbers of words."""
+def line_hash(words: list[bytes]) -> int:
+    """Hash of a line in normal form: its words in lower case, with a space between them."""
     from xxhash import xxh64_intdigest
 
+    return xxh64_intdigest(b" ".join(words)) - (1 << 63)
+
+
+def measure(texts: pa.StringArray) -> list:
+    """The measures of each text, and for its distinct lines the hashes and numbers of words."""
     coded, ends = words(texts, lower=False)
     codes = coded.indices.to_numpy()
     length = pc.utf8_length(coded.dictionary.cast(pa.string())).to_numpy(zero_copy_only=False)
@@ -61,7 +67,7 @@ def measure(texts: pa.StringArray) -> list:
             if parts := line.lower().split():
                 n += line in seen
                 seen.add(line)
-                found[xxh64_intdigest(b" ".join(parts)) - (1 << 63)] = len(parts)
+                found[line_hash(parts)] = len(parts)
         copies.append(n)
         hashes.append(list(found))
         sizes.append(list(found.values()))
@@ -81,8 +87,8 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
     """Measure each document and decide whether it is kept.
 
     Returns each row's position, ``doc_id``, the measures, ``base_failed`` (under 50 words, or
-    over half of them in repeated windows of three), ``removed_words`` (in frequent lines) and
-    ``kept``. A null text has no words and fails; documents with a null host share one.
+    over half of them in repeated windows of three), ``removed_words`` (in frequent lines),
+    ``removed_lines`` (their hashes, null without any) and ``kept``. A null text has no words and fails; documents with a null host share one.
     """
     source = with_rows(docs, "doc_id", F.coalesce(F.xxhash64(host), F.lit(0)).alias("host"), "text")
     added = ", ".join(f"{m} long" for m in MEASURES) + ", lines array<long>, line_words array<long>"
@@ -90,18 +96,38 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
     lines = measured.select(*ROW, "host", F.explode(F.arrays_zip("lines", "line_words")).alias("x")).select(
         *ROW, "host", F.col("x.lines").alias("line"), F.col("x.line_words").alias("n_words"))
     frequent = stored(frequent_lines(measured), "frequent-lines")
-    removed = lines.join(sized(frequent), ["host", "line"]).groupBy(*ROW).agg(F.sum("n_words").alias("removed"))
+    removed = lines.join(sized(frequent), ["host", "line"]).groupBy(*ROW).agg(
+        F.sum("n_words").alias("removed"), F.collect_list("line").alias("removed_lines"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     enough = F.col("n_words") - F.col("removed_words") >= LEFT_SHARE * F.col("n_words")
     return measured.join(removed, ROW, "left").select(
-        *ROW, "doc_id", *MEASURES, failed.alias("base_failed"), F.coalesce("removed", F.lit(0)).alias("removed_words")
-    ).withColumn("kept", ~F.col("base_failed") & enough)
+        *ROW, "doc_id", *MEASURES, failed.alias("base_failed"), F.coalesce("removed", F.lit(0)).alias("removed_words"),
+        "removed_lines").withColumn("kept", ~F.col("base_failed") & enough)
+
+
+def without_lines(text: str, hashes: np.ndarray) -> str:
+    """``text`` without the lines that have one of ``hashes``; all others stay as they are."""
+    gone = set(hashes.tolist())
+    lines = text.encode().split(b"\n")
+    return b"\n".join(x for x in lines if not (parts := x.lower().split()) or line_hash(parts) not in gone).decode()
 
 
 def kept_documents(docs: DataFrame, host: str = "source") -> DataFrame:
-    """``docs`` without those that the rules reject."""
+    """``docs`` without those that the rules reject, and their texts without frequent lines.
+
+    Only texts that have such lines are moved between tasks.
+    """
     docs = placed(docs)
-    return keep_rows(docs, judge(docs, host).filter("kept"), keep=True)
+    kept = stored(judge(docs, host).filter("kept").select(*ROW, "removed_lines"), "kept-documents")
+    changed = kept.filter("removed_lines IS NOT NULL")
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, hashes: pd.Series) -> pd.Series:
+        return pd.Series([without_lines(*x) for x in zip(texts, hashes)], dtype=object)
+
+    shorter = named_rows(docs, changed).join(changed, ROW).select(
+        *(cut("row.text", "removed_lines").alias(c) if c == "text" else f"row.{c}" for c in docs.columns))
+    return keep_rows(docs, kept.filter("removed_lines IS NULL"), keep=True).union(shorter)
 
 
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:
