@@ -14,7 +14,7 @@ from tidewater.llm.common import stored, table
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what passes the rules for repetition, length and lines that a host puts everywhere."""
+    """Keep what passes the rules for repetition and length, without the lines that a host puts everywhere."""
     return line_rules.kept_documents(docs)
 
 
@@ -49,7 +49,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The result of all stages on the documents under ``sf_dir``."""
+    """The result of all stages on the documents under ``sf_dir``.
+
+    Null and empty texts fail the quality rules. Of repeated rows the near-duplicate stage keeps
+    one. A null doc_id is kept like any other; an empty table gives an empty result.
+    """
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
