@@ -126,7 +126,9 @@ def test_line_rules_measure_and_reject(spark):
     assert line_rules.kept_documents(docs).columns == docs.columns
 
 
-def test_frequent_lines_leave_kept_texts(spark):
+@pytest.mark.parametrize("sent", [0, 1000])
+def test_frequent_lines_leave_kept_texts(spark, monkeypatch, sent):
+    monkeypatch.setattr(line_rules, "BROADCAST_ROWS", sent)
     own = made_up_texts(60, 21)
     pages = [f"Home  | News\n\n{t}\r\n home | NEWS\t\nOnly here {i}" for i, t in enumerate(own)]
     others = [None, "", *made_up_texts(20, 22)]

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import ROW, keep_rows, map_texts, named_rows, placed, sized, stored, sums, table, with_rows, words
+from .common import BROADCAST_ROWS, ROW, keep_rows, map_texts, named_rows, placed, sized, stored, sums, table, with_rows, words
 
 #: A line is frequent if at least so many different documents of a host hold it ...
 LEAST_DOCUMENTS = 10
@@ -84,6 +84,11 @@ def frequent_lines(docs: DataFrame) -> DataFrame:
 
 
 def judge(docs: DataFrame, host: str = "source") -> DataFrame:
+    """See ``judge_lines``, which also returns the frequent lines."""
+    return judge_lines(docs, host)[0]
+
+
+def judge_lines(docs: DataFrame, host: str) -> tuple[DataFrame, DataFrame]:
     """Measure each document and decide whether it is kept.
 
     Returns each row's position, ``doc_id``, the measures, ``base_failed`` (under 50 words, or
@@ -100,14 +105,14 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
         F.sum("n_words").alias("removed"), F.collect_list("line").alias("removed_lines"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     enough = F.col("n_words") - F.col("removed_words") >= LEFT_SHARE * F.col("n_words")
-    return measured.join(removed, ROW, "left").select(
+    judged = measured.join(removed, ROW, "left").select(
         *ROW, "doc_id", *MEASURES, failed.alias("base_failed"), F.coalesce("removed", F.lit(0)).alias("removed_words"),
         "removed_lines").withColumn("kept", ~F.col("base_failed") & enough)
+    return judged, frequent
 
 
-def without_lines(text: str, hashes: np.ndarray) -> str:
-    """``text`` without the lines that have one of ``hashes``; all others stay as they are."""
-    gone = set(hashes.tolist())
+def without_lines(text: str, gone: set[int]) -> str:
+    """``text`` without the lines whose hashes are in ``gone``; all others stay as they are."""
     lines = text.encode().split(b"\n")
     return b"\n".join(x for x in lines if not (parts := x.lower().split()) or line_hash(parts) not in gone).decode()
 
@@ -115,18 +120,35 @@ def without_lines(text: str, hashes: np.ndarray) -> str:
 def kept_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """``docs`` without those that the rules reject, and their texts without frequent lines.
 
-    Only texts that have such lines are moved between tasks.
+    The frequent lines are sent to the texts. Only if they are too many, each text that has some
+    is joined with its own.
     """
     docs = placed(docs)
-    kept = stored(judge(docs, host).filter("kept").select(*ROW, "removed_lines"), "kept-documents")
+    judged, frequent = judge_lines(docs, host)
+    kept = stored(judged.filter("kept").select(*ROW, "removed_lines"), "kept-documents")
     changed = kept.filter("removed_lines IS NOT NULL")
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, hashes: pd.Series) -> pd.Series:
-        return pd.Series([without_lines(*x) for x in zip(texts, hashes)], dtype=object)
-
-    shorter = named_rows(docs, changed).join(changed, ROW).select(
-        *(cut("row.text", "removed_lines").alias(c) if c == "text" else f"row.{c}" for c in docs.columns))
+    shorter = named_rows(docs, changed)
+    lines = frequent.limit(BROADCAST_ROWS + 1).collect()
+    if len(lines) <= BROADCAST_ROWS:
+        by_host = {}
+        for r in lines:
+            by_host.setdefault(r.host, set()).add(r.line)
+        sent = docs.sparkSession.sparkContext.broadcast(by_host)
+
+        @F.pandas_udf("string")
+        def cut(texts: pd.Series, hosts: pd.Series) -> pd.Series:
+            return pd.Series([without_lines(t, sent.value.get(h, set())) for t, h in zip(texts, hosts)], dtype=object)
+
+        text = cut("row.text", F.coalesce(F.xxhash64(f"row.{host}"), F.lit(0)))
+    else:
+        shorter = shorter.join(changed, ROW)
+
+        @F.pandas_udf("string")
+        def cut_own(texts: pd.Series, hashes: pd.Series) -> pd.Series:
+            return pd.Series([without_lines(t, set(h.tolist())) for t, h in zip(texts, hashes)], dtype=object)
+
+        text = cut_own("row.text", "removed_lines")
+    shorter = shorter.select(*(text.alias(c) if c == "text" else f"row.{c}" for c in docs.columns))
     return keep_rows(docs, kept.filter("removed_lines IS NULL"), keep=True).union(shorter)
 
 
