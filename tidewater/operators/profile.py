@@ -23,14 +23,19 @@ def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     return long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
+def distinct_values(df: DataFrame, columns: list[str], kind: str) -> DataFrame:
+    """``column``, ``value`` (cast to ``kind``) and ``n``, its number of rows, for every different value of all columns; null is one."""
+    pairs = F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).cast(kind).alias("value")) for c in columns))
+    return df.select(F.inline(pairs)).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
 def column_cardinality(df: DataFrame) -> DataFrame:
     """Per column: null count and distinct count, null counting as one value when present."""
-    aggs = []
-    for c in df.columns:
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__null"), F.count_distinct(F.col(c)).alias(f"{c}__nd")]
-    wide = df.agg(*aggs)
-    pairs = ", ".join(f"'{c}', `{c}__null`, `{c}__nd` + IF(`{c}__null` > 0, 1, 0)" for c in df.columns)
-    return wide.select(F.expr(f"stack({len(df.columns)}, {pairs}) AS (column, n_null, n_distinct)"))
+    found = distinct_values(df, df.columns, "string").groupBy("column").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_null"), F.count(F.lit(1)).alias("n_distinct"))
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column string")  # an empty table has no values
+    return names.join(found, "column", "left").select("column", F.coalesce("n_null", F.lit(0)).alias("n_null"),
+                                                      F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"))
 
 
 def approx_column_profile(df: DataFrame, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
@@ -151,41 +156,31 @@ def narrow_types(df: DataFrame, columns: list[str], max_loss: float = 0.001, avg
     """The narrowest type per column that keeps nulls, distinct values and every value within the limits.
 
     Candidates in order: tinyint, smallint, int (only without nulls; values rounded half to
-    even, none outside the range), then float. One aggregation evaluates every candidate.
+    even, none outside the range), then float. All are judged on the columns' distinct values.
     """
-    aggs = []
-    cands = {}
-    for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [F.count_if(x.isNull()).alias(f"{c}__null"), F.count_distinct(x).alias(f"{c}__nd")]
-        cands[c] = []
-        for name, lo, hi in INT_TYPES:
-            r = F.rint(x)
-            aggs += [F.max(F.abs(r - x)).alias(f"{c}__{name}__max"), F.avg(F.abs(r - x)).alias(f"{c}__{name}__avg"),
-                     F.count_distinct(r).alias(f"{c}__{name}__nd"),
-                     F.count_if((r < lo) | (r > hi)).alias(f"{c}__{name}__out")]
-            cands[c].append(name)
-        f = x.cast("float").cast("double")
-        aggs += [F.max(F.abs(f - x)).alias(f"{c}__float__max"), F.avg(F.abs(f - x)).alias(f"{c}__float__avg"),
-                 F.count_distinct(f).alias(f"{c}__float__nd"), F.count_if(f.isNull() & x.isNotNull())
-                 .alias(f"{c}__float__out")]
-        cands[c].append("float")
-    st = df.agg(*aggs).first()
-    rows = []
+    x, n = F.col("value"), F.col("n")
+    rounded, single = F.rint(x), x.cast("float").cast("double")
+
+    def losses(kept: Column, name: str) -> list[Column]:
+        loss = F.abs(kept - x)
+        return [F.max(loss).alias(f"{name}_max"), (F.sum(loss * n) / F.sum(F.when(loss.isNotNull(), n))).alias(f"{name}_mean"),
+                F.count_distinct(kept).alias(f"{name}_distinct")]
+
+    found = distinct_values(df, columns, "double").groupBy("column").agg(
+        F.count_if(x.isNull()).alias("nulls"), F.count(x).alias("distinct"), F.min(rounded).alias("low"), F.max(rounded).alias("high"),
+        *losses(rounded, "whole"), *losses(single, "float"))
+    stats, rows = {r["column"]: r for r in found.collect()}, []
     for c in columns:
-        chosen, mx, mn = "double", 0.0, 0.0
-        for name in cands[c]:
-            if name != "float" and st[f"{c}__null"] > 0:
-                continue
-            m, a = st[f"{c}__{name}__max"], st[f"{c}__{name}__avg"]
-            m = 0.0 if m is None else float(m)
-            a = 0.0 if a is None else float(a)
-            ok = (st[f"{c}__{name}__out"] == 0 and m <= max_loss and a <= avg_loss
-                  and st[f"{c}__{name}__nd"] == st[f"{c}__nd"])
-            if ok:
-                chosen, mx, mn = name, m, a
+        st, chosen = stats.get(c), ("double", 0.0, 0.0)
+        candidates = [("float", "float")]
+        if st is None or not st["nulls"]:
+            candidates = [(t, "whole") for t, lo, hi in INT_TYPES if st is None or not st["distinct"] or lo <= st["low"] and st["high"] <= hi] + candidates
+        for name, how in candidates:
+            worst, mean = ((st and st[f"{how}_{k}"]) or 0.0 for k in ("max", "mean"))
+            if worst <= max_loss and mean <= avg_loss and (st is None or st[f"{how}_distinct"] == st["distinct"]):
+                chosen = (name, float(worst), float(mean))
                 break
-        rows.append((c, chosen, mx, mn))
+        rows.append((c, *chosen))
     return df.sparkSession.createDataFrame(rows, "column string, chosen string, max_loss double, mean_loss double")
 
 
