@@ -93,7 +93,8 @@ def judge_lines(docs: DataFrame, host: str) -> tuple[DataFrame, DataFrame]:
 
     Returns each row's position, ``doc_id``, the measures, ``base_failed`` (under 50 words, or
     over half of them in repeated windows of three), ``removed_words`` (in frequent lines),
-    ``removed_lines`` (their hashes, null without any) and ``kept``. A null text has no words and fails; documents with a null host share one.
+    ``removed_lines`` (their hashes, null without any) and ``kept``. A null text has no words and
+    fails; documents with a null host share one.
     """
     source = with_rows(docs, "doc_id", F.coalesce(F.xxhash64(host), F.lit(0)).alias("host"), "text")
     added = ", ".join(f"{m} long" for m in MEASURES) + ", lines array<long>, line_words array<long>"
