@@ -9,20 +9,26 @@ from __future__ import annotations
 
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.session import materialize
 
 IMAGE_NAME = r"(?i)\.(jpg|jpeg|png)"
 MAX_BASELINE = 100_000
+#: A photo matches if one of its faces is close to more than this share of the baseline.
+MATCHING_SHARE = 0.5
+
+
+def named_as_image(faces: DataFrame) -> DataFrame:
+    """Rows whose file name contains an image extension (any case, no end anchor), with ``file_name``."""
+    return (faces.withColumn("file_name", F.substring_index(F.col("path"), "/", -1))
+            .where(F.col("file_name").rlike(IMAGE_NAME)))
 
 
 def scan_photos(faces: DataFrame) -> DataFrame:
-    """Distinct archive photos whose file name contains an image extension (any case, no end anchor)."""
-    name = F.substring_index(F.col("path"), "/", -1)
-    return (faces.select("photo_id", "path").distinct()
-            .withColumn("file_name", name).where(F.col("file_name").rlike(IMAGE_NAME)))
+    """Distinct archive photos among the rows, told by their file names."""
+    return named_as_image(faces.select("photo_id", "path").distinct())
 
 
 def baseline_vectors(reference: DataFrame) -> DataFrame:
@@ -32,34 +38,37 @@ def baseline_vectors(reference: DataFrame) -> DataFrame:
     return first.select("photo_id", F.col("f.path").alias("path"), F.col("f.vector").alias("vector"))
 
 
-def vote_match(faces: DataFrame, photos: DataFrame, baseline: DataFrame, tolerance: float = 0.6,
-               share: float = 0.5) -> DataFrame:
-    """Per scanned photo: best share of baseline vectors within ``tolerance`` over its faces, face count,
-    and whether the best share is strictly above ``share``.
+def close_share(baseline: DataFrame, tolerance: float) -> Column:
+    """The share of baseline vectors within ``tolerance`` of the column ``vector``; null without a vector.
 
-    The baseline is small by construction (one vector per reference photo); after a size
-    check it travels with the task as a constant, and each face counts its close baseline
-    vectors in place, so the archive is scanned once with no join and no shuffle of faces.
+    The baseline is small by construction (one vector per reference photo); after a size check it
+    travels with the tasks as a constant, so faces are judged where they are read, without a join.
     """
     n_base = baseline.count()
     if n_base > MAX_BASELINE:
         raise ValueError(f"baseline has {n_base} vectors; more than {MAX_BASELINE} is not supported")
-    base = [[float(x) for x in r["vector"]] for r in baseline.select("vector").collect()]
-    located = (faces.where(F.col("vector").isNotNull()).select("photo_id", "face_no", "vector")
-               .dropDuplicates(["photo_id", "face_no"])  # copies of one face count once
-               .join(photos.select("photo_id"), "photo_id", "left_semi"))
-    vec = F.transform(F.col("vector"), lambda x: x.cast("double"))
-    limit = F.lit(tolerance * tolerance)
-    if base:
-        consts = F.lit(base).cast("array<array<double>>")
-        hits = F.size(F.filter(consts, lambda b: F.aggregate(
-            F.zip_with(vec, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda a, v: a + v) <= limit))
-        frac = hits / F.lit(float(n_base))
-    else:
-        frac = F.lit(0.0)
-    per_photo = (located.select("photo_id", frac.alias("share"))
-                 .groupBy("photo_id").agg(F.max("share").alias("best_share"),
-                                          F.count(F.lit(1)).cast("int").alias("n_faces")))
+    share = F.lit(0.0)
+    if n_base:
+        base = F.lit([[float(x) for x in r["vector"]] for r in baseline.select("vector").collect()])
+        vec = F.transform(F.col("vector"), lambda x: x.cast("double"))
+        limit = F.lit(tolerance * tolerance)
+        share = F.size(F.filter(base.cast("array<array<double>>"), lambda b: F.aggregate(
+            F.zip_with(vec, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda a, v: a + v) <= limit)) / F.lit(float(n_base))
+    return F.when(F.col("vector").isNotNull(), share)
+
+
+def vote_match(faces: DataFrame, photos: DataFrame, baseline: DataFrame, tolerance: float = 0.6,
+               share: float = MATCHING_SHARE) -> DataFrame:
+    """Per scanned photo: best share of baseline vectors within ``tolerance`` over its faces, face count,
+    and whether the best share is strictly above ``share``.
+
+    Each face becomes one number before anything is shuffled; copies of a face count once.
+    """
+    judged = (faces.where(F.col("vector").isNotNull())
+              .select("photo_id", "face_no", close_share(baseline, tolerance).alias("share"))
+              .groupBy("photo_id", "face_no").agg(F.max("share").alias("share")))
+    per_photo = judged.groupBy("photo_id").agg(F.max("share").alias("best_share"),
+                                               F.count(F.lit(1)).cast("int").alias("n_faces"))
     out = photos.select("photo_id", "path").join(per_photo, "photo_id", "left")
     return out.select("photo_id", "path", F.coalesce("n_faces", F.lit(0)).alias("n_faces"), "best_share",
                       F.coalesce(F.col("best_share") > F.lit(share), F.lit(False)).alias("matched"))
