@@ -82,6 +82,11 @@ def test_word_coder_gives_the_ids_of_the_library():
         assert np.frombuffer(got, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, text
 
 
+def test_every_labelled_language_can_be_predicted(spark):
+    rows = [(f"text number {i} of some language", f"l{i % 230}") for i in range(460)]
+    assert len(language_id.fit(spark.createDataFrame(rows, "text string, lang string")).languages) == 230
+
+
 def test_benchmark_items_are_found_by_exact_containment(spark):
     items = [" ".join(t.split()[:n]) for t, n in zip(made_up_texts(12, 2), range(5, 60, 4))]
     texts = made_up_texts(40, 3)
@@ -89,17 +94,20 @@ def test_benchmark_items_are_found_by_exact_containment(spark):
         texts[i] += "\n" + item.upper() + ", and on"
         words = item.split()
         texts[i + 12] += " " + " ".join(words[: len(words) * 2 // 3])
-    benchmark = spark.createDataFrame([*enumerate(items), (90, None), (91, "too short")], "item_id long, text string")
+    items += ["Foo, bar!", "x", "", "absent", " ".join(texts[30].split()[-4:]), " ".join(texts[31].split()[7:10])]
+    benchmark = spark.createDataFrame([*enumerate(items), (90, None)], "item_id long, text string")
 
-    def shingles(text):
+    def shingles(text, length):
         words = re.findall(r"[^\W_]+", (text or "").lower())
-        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+        return {tuple(words[i : i + length]) for i in range(len(words) - length + 1)}
 
     docs = table(spark, ODD + texts)
-    expected = {(i, k) for i, t in enumerate(ODD + texts) for k, item in enumerate(items)
-                if len(shingles(t) & shingles(item)) >= 0.8 * len(shingles(item))}
+    lengths = [min(5, len(re.findall(r"[^\W_]+", item))) for item in items]
+    expected = {(i, k) for i, t in enumerate(ODD + texts) for k, (item, n) in enumerate(zip(items, lengths))
+                if n and len(shingles(t, n) & shingles(item, n)) >= 0.8 * len(shingles(item, n))}
     got = decontamination.find_items(docs, benchmark)
-    assert {(r.doc_id, r.item_id) for r in got.collect()} == expected and len(expected) >= 12
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == expected
+    assert {k for _, k in expected} == {*range(len(items))} - {14, 15}  # the empty and the absent one
     assert decontamination.without_items(docs, benchmark).count() == docs.count() - got.select("row_file", "row_no").distinct().count()
 
 

@@ -21,16 +21,25 @@ CONTAINED = 0.8
 WORD = [f"w{i}" for i in range(SHINGLE_WORDS)]
 
 
-def shingles(texts: DataFrame, *keys: str | Column) -> DataFrame:
+def shingles(texts: DataFrame, *keys: str | Column, lengths: list[int] | None = None) -> DataFrame:
     """``keys`` and one row of words ``w0``, ``w1``, ... for each shingle of ``text``.
 
-    Words are runs of letters and digits in lower case.
+    Words are runs of letters and digits in lower case. Shingles have each of ``lengths`` in
+    words, five at most, and are filled up with empty words. Without ``lengths`` a text has
+    shingles of five words, or is one whole shingle if it is shorter.
     """
     split = texts.select(*keys, F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), "").alias("words"))
-    shifted = [F.expr(f"slice(words, {i + 1}, size(words))").alias(w) for i, w in enumerate(WORD)]
     names = [c for c in split.columns if c != "words"]
-    return split.filter(F.size("words") >= SHINGLE_WORDS).select(*names, F.explode(F.arrays_zip(*shifted)).alias("s")).filter(
-        F.col(f"s.{WORD[-1]}").isNotNull()).select(*names, "s.*")
+    shifted = [F.expr(f"slice(words, {i + 1}, size(words))").alias(w) for i, w in enumerate(WORD)]
+    length = F.lit(lengths[0]) if lengths else F.least(F.size("words"), F.lit(SHINGLE_WORDS))
+    if lengths:
+        split = split.filter(F.size("words") >= min(lengths))
+    rows = split.select(*names, length.alias("length"), F.explode(F.arrays_zip(*shifted)).alias("s"))
+    if lengths and len(lengths) > 1:
+        rows = rows.select(*names, F.explode(F.lit(lengths)).alias("length"), "s")
+    last = F.coalesce(*[F.when(F.col("length") == i + 1, F.col(f"s.{w}")) for i, w in enumerate(WORD)])
+    return rows.filter(last.isNotNull()).select(
+        *names, *[F.when(F.col("length") > i, F.col(f"s.{w}")).otherwise("").alias(w) for i, w in enumerate(WORD)])
 
 
 def sketches(items: DataFrame, contained: float) -> DataFrame:
@@ -47,17 +56,20 @@ def find_items(docs: DataFrame, benchmark: DataFrame, contained: float = CONTAIN
     """Pairs of a document and a benchmark item of which it holds the share ``contained`` or more.
 
     Returns the document's position and ``doc_id``, ``item_id`` and ``containment``. Items of fewer
-    than five words have no shingle and are never found; rows that share an item_id are one item.
+    than five words are found where all their words stand in a row; items without a word are never
+    found; rows that share an item_id are one item.
     """
     items = stored(shingles(benchmark, "item_id").distinct(), "items")
+    filled = F.size(F.array_remove(F.array(*WORD), ""))
+    lengths = sorted(r[0] for r in items.select(filled).distinct().collect()) or [SHINGLE_WORDS]  # five numbers at most
     sketch = stored(sketches(items, contained), "sketches")
     highest = sketch.agg(F.max("hash")).first()[0]
     if highest is None:
         highest = -(1 << 63)
     docs = with_rows(docs, "doc_id", "text")
-    own = shingles(docs, *ROW).select(*ROW, F.xxhash64(*WORD).alias("hash")).filter(F.col("hash") <= highest)
+    own = shingles(docs, *ROW, lengths=lengths).select(*ROW, F.xxhash64(*WORD).alias("hash")).filter(F.col("hash") <= highest)
     candidates = stored(own.join(sized(sketch), "hash", "left_semi").select(*ROW).distinct(), "candidates")
-    found = shingles(docs.join(sized(candidates), ROW, "left_semi"), *ROW, "doc_id")
+    found = shingles(docs.join(sized(candidates), ROW, "left_semi"), *ROW, "doc_id", lengths=lengths)
     held = found.join(sized(items), WORD).groupBy(*ROW, "doc_id", "item_id", *WORD).agg(F.lit(1).alias("one"))
     held = held.groupBy(*ROW, "doc_id", "item_id").agg(F.count("*").alias("held"))
     sizes = items.groupBy("item_id").agg(F.count("*").alias("size"))

@@ -22,8 +22,8 @@ WINDOW = 256
 WIDTHS, FILTERS, EMBEDDING = (2, 3, 4), 8, 8
 #: About how many labelled texts of each language the network is trained on, one window of each.
 TEXTS_PER_LANGUAGE = 1000
-#: Most languages that can be told apart: those with the most labelled texts.
-LANGUAGES = 200
+#: About how many it is trained on at most; beyond 200 languages each has an equal, smaller share.
+TRAINING_TEXTS = 200_000
 EPOCHS, BATCH, RATE = 8, 64, 0.01
 UNKNOWN = "und"
 
@@ -119,12 +119,13 @@ def fit(labelled: DataFrame, seed: int = 7) -> Network | None:
     Rows without text or language don't count. ``None`` if none are left.
     """
     usable = labelled.select("text", "lang").filter("lang IS NOT NULL AND trim(text) <> ''")
-    sizes = {r.lang: r["count"] for r in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()}
+    sizes = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not sizes:
         return None
+    wanted = min(TEXTS_PER_LANGUAGE, TRAINING_TEXTS / len(sizes))
     start = 1 + F.floor(F.rand(seed) * F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int")
-    sample = usable.sampleBy("lang", {k: min(1.0, TEXTS_PER_LANGUAGE / n) for k, n in sizes.items()}, seed)
-    rows = sample.select(F.substring("text", start, F.lit(WINDOW)).alias("text"), "lang").limit(2 * TEXTS_PER_LANGUAGE * len(sizes)).collect()
+    sample = usable.sampleBy("lang", {k: min(1.0, wanted / n) for k, n in sizes.items()}, seed)
+    rows = sample.select(F.substring("text", start, F.lit(WINDOW)).alias("text"), "lang").limit(2 * int(wanted * len(sizes))).collect()
     rows = sorted((r.text.encode(), r.lang) for r in rows) or [(b"", k) for k in sizes]
     return train([text for text, _ in rows], [lang for _, lang in rows], seed)
 
@@ -155,7 +156,11 @@ def predict(texts: pa.StringArray, network: Network | None) -> list:
 
 
 def identify(docs: DataFrame, network: Network | None) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) in place of ``text``."""
+    """``docs`` with ``lang_pred`` and ``score`` (0 to 1) in place of ``text``.
+
+    A null text, an empty one and one without a letter are ``und`` with score 0. Of equally
+    likely languages the first by name is predicted.
+    """
     return map_texts(docs, lambda texts: predict(texts, network), "lang_pred string, score double")
 
 
