@@ -1,10 +1,38 @@
-"""The work of the nearest-place search where places are dense."""
+"""Nearest places against brute force, and the work of the search where places are dense."""
 
 import numpy as np
 
+from tidewater.functions import geo
 from tidewater.operators import nearest, spatial
 
 
+def distances(a, b):
+    """All distances in km between two lists of (lat, lon)."""
+    a, b = (np.array([geo.ecef_py(*p) for p in c]) for c in (a, b))
+    chord = np.linalg.norm(a[:, None] - b, axis=2)
+    return 2 * geo.MEAN_RADIUS_KM * np.arcsin(np.minimum(chord / (2 * geo.MEAN_RADIUS_KM), 1))
+
+
+def test_nearest_of_each_category_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "FEW", 3)
+    draw = np.random.default_rng(1)
+    near = lambda n, spread: [tuple(map(float, p)) for p in draw.normal((45.46, 9.19), spread, (n, 2))]
+    points = near(150, 0.02) + near(20, 3.0) + [(-33.9, 151.2), (89.9, 10.0)]
+    spots = near(300, 0.005) + near(60, 0.05)
+    spots += spots[:40]  # several at the same spot
+    kinds = [("a", "b", "a", None)[i % 4] for i in range(len(spots))]
+    places = spark.createDataFrame([(k, i, *p) for i, (k, p) in enumerate(zip(kinds, spots))] + [("a", 999, None, 9.0)], "kind string, place int, lat double, lon double")
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(points)] + [(500, None, 9.0)], "id int, lat double, lon double")
+    far = distances(points, spots)
+    got = {r.id: tuple(r)[1:] for r in spatial.nearest_by_category(rows, places, "id", "place", "kind", {"a": "to_a", "b": "to_b", "none": "to_none"}).collect()}
+    for i in range(len(points)):
+        want = [far[i][[k == kind for k in kinds]].min() for kind in "ab"]
+        assert np.allclose(got[i][:2], want, rtol=1e-9) and got[i][2] is None
+    assert got[500] == (None, None, None) and len(got) == len(points) + 1
+    for r in spatial.nearest_place(rows.where("id < 500"), places, "id", "place", ("kind",)).collect():
+        assert (r.place, r.kind) == (far[r.id].argmin(), kinds[far[r.id].argmin()])
+
+
 def test_compared_places_do_not_grow_with_their_number(spark, monkeypatch):
     draw, seen = np.random.default_rng(2), []
     found = nearest.candidates
