@@ -60,6 +60,23 @@ def test_newest_hits_equal_brute_force(spark):
     assert got == want
 
 
+def test_searches_look_at_older_listings_only_for_missing_hits(spark, monkeypatch):
+    monkeypatch.setattr(searches, "NEWEST", 8)
+    seen, write = [], searches.materialize
+    monkeypatch.setattr(searches, "materialize", lambda df: seen.append(write(df)) or seen[-1])
+    homes = [(i, DAY + timedelta(hours=i // 2), float(100 + i % 7), float(40 + i % 50), "3", "no_asta", "AB"[i % 2]) for i in range(3000)]
+    homes += [(9000, DAY - timedelta(days=1), 5.0, 900.0, "5+", "no_asta", "A")]
+    saved = [search(i, zones=[None, ["A"]][i % 2]) for i in range(40)] + [search(50, price_max=10), search(51, area_min=800, zones=["A", "B"])]
+    hits = searches.newest_hits(
+        spark.createDataFrame(homes, "card_id long, fetched_at timestamp_ntz, price double, area double, rooms string, auction string, zone_name string"),
+        spark.createDataFrame(saved, SCHEMAS["saved_searches"]), k=3)
+    got = defaultdict(list)
+    for r in hits.orderBy("search_id", "rank").collect():
+        got[r.search_id].append(r.card_id)
+    assert got == {**{i: [[2999, 2998, 2997], [2998, 2996, 2994]][i % 2] for i in range(40)}, 50: [9000], 51: [9000]}
+    assert sum(df.count() for df in seen if "home" in df.columns and "search_id" in df.columns) <= 40 * 3 + 2
+
+
 def test_price_periods(spark):
     prices = [100.0, 100.0, None, 90.0, 100.0]
     rows = [("u", DAY + timedelta(days=i), i, p) for i, p in enumerate(prices)] + [("none", DAY, 9, None), ("free", DAY, 10, 0.0), ("free", DAY, 11, 5.0)]
