@@ -25,3 +25,12 @@ def test_daily_change_example(spark):
     df = spark.createDataFrame([(1, 1, 100), (1, 2, 110), (1, 3, 99)], "area_id int, day int, total_cases long")
     got = [round(r.pct_change, 6) for r in growth.daily_change(df).orderBy("day").collect()]
     assert got == [10.0, -10.0]
+
+
+def test_series_fitted_together_equal_each_alone():
+    draw, t = np.random.default_rng(5), np.arange(40.0)
+    rows = np.array([np.round(size / (1 + np.exp(-0.15 * (t - late))) * draw.uniform(0.97, 1.03, 40)) for size, late in ((900, 20), (7000, 35), (50, 5), (0, 1))])
+    found, errors = growth.fit_logistics(t, rows, [1, 2, 3, 4], n_random=10, iters=30, polish_iters=30)
+    for i, (p, error) in enumerate(zip(found, errors)):
+        alone, its_error = growth.fit_logistic(t, rows[i], i + 1, n_random=10, iters=30, polish_iters=30)
+        assert np.allclose(p, alone, rtol=1e-6) and np.isclose(error, its_error, rtol=1e-6, atol=1e-15)

@@ -21,6 +21,9 @@ from tidewater.session import ship_package, spread
 
 MEASURES = ["total_cases", "deaths", "hospitalized"]
 
+#: Series whose prefixes are fitted together; more would leave the processor's cache.
+TOGETHER = 32
+
 
 # ---------------------------------------------------------------- series
 
@@ -127,84 +130,111 @@ def doubling_days_expr(M, beta, alpha, c, T, horizon: int = 1000):
 
 # ---------------------------------------------------------------- fitting
 
-def _sigmoid(z):
-    return 0.5 * (1.0 + np.tanh(0.5 * z))
-
-
 def logistic_np(p: np.ndarray, t: np.ndarray) -> np.ndarray:
     """f(t) for parameter rows p = (M, beta, alpha, c)."""
     M, b, a, c = (p[..., i:i + 1] for i in range(4))
     return M / (1.0 + np.exp(np.clip(-b * (t - a), -700, 700))) + c
 
 
-def _msle(p, t, ly):
-    return np.mean((np.log1p(logistic_np(p, t)) - ly) ** 2, axis=-1)
-
-
 def fit_logistic(t: np.ndarray, y: np.ndarray, seed: int, n_random: int = 100, warm: np.ndarray | None = None,
                  iters: int = 60, polish_iters: int = 200) -> tuple[np.ndarray, float]:
-    """Bounded four-parameter logistic fit minimising mean squared log error.
+    """Bounded four-parameter logistic fit minimising mean squared log error (see ``fit_logistics``)."""
+    warm = warm if warm is not None and np.all(np.isfinite(warm)) else None
+    P, cost = fit_logistics(t, np.asarray(y)[None], [seed], n_random, None if warm is None else np.asarray(warm)[None], iters, polish_iters)
+    return P[0], float(cost[0])
+
+
+def fit_logistics(t: np.ndarray, Y: np.ndarray, seeds: list[int], n_random: int = 100, warm: np.ndarray | None = None,
+                  iters: int = 60, polish_iters: int = 200) -> tuple[np.ndarray, np.ndarray]:
+    """Bounded logistic fits of several series of the same length, one per row of ``Y``, and their log errors.
 
     Bounds: M in [1, 10·max y], beta in [0, 5], alpha in [0, 1000], c in [0, 100]. Starts are
     ``n_random`` seeded uniform draws within the bounds, a small grid around the data's scale
     and the optional ``warm`` parameters; each is refined by Levenberg–Marquardt, the three
     best are polished further, and the one with the lowest log error wins.
     """
-    t = np.asarray(t, dtype=np.float64)
-    y = np.asarray(y, dtype=np.float64)
-    ly = np.log1p(y)
-    ymax = max(float(y.max()), 1e-9)
-    lo = np.array([1.0, 0.0, 0.0, 0.0])
-    hi = np.array([max(10.0 * ymax, 1.0), 5.0, 1000.0, 100.0])
-    rng = np.random.default_rng(seed)
-    starts = [rng.uniform(lo, hi, size=(n_random, 4))]
-    n = len(t)
-    warm_ok = warm is not None and np.all(np.isfinite(warm))
-    scales = ((1.05, 2.0), (0.1,), (0.7, 1.5)) if warm_ok else ((1.05, 1.5, 3.0), (0.05, 0.15), (0.5, 1.0, 2.0))
-    grid = np.array([[m * ymax, b, a * max(n, 1), 0.0] for m in scales[0] for b in scales[1] for a in scales[2]])
-    starts.append(grid)
-    if warm_ok:
-        starts.append(np.asarray(warm, dtype=np.float64).reshape(1, 4))
-    P = np.clip(np.vstack(starts), lo, hi)
-    P, cost, lam = _levenberg_marquardt(P, t, ly, lo, hi, np.full(len(P), 1e-2), iters)
+    t, Y = np.asarray(t, dtype=np.float64), np.asarray(Y, dtype=np.float64)
+    ly = np.log1p(Y)
+    ymax = np.maximum(Y.max(axis=1), 1e-9)
+    lo = np.tile([1.0, 0.0, 0.0, 0.0], (len(Y), 1))
+    hi = np.stack([np.maximum(10.0 * ymax, 1.0), *(np.full(len(Y), v) for v in (5.0, 1000.0, 100.0))], axis=1)
+    scales = ((1.05, 2.0), (0.1,), (0.7, 1.5)) if warm is not None else ((1.05, 1.5, 3.0), (0.05, 0.15), (0.5, 1.0, 2.0))
+    grid = [[m, b, a * max(len(t), 1), 0.0] for m in scales[0] for b in scales[1] for a in scales[2]]
+    starts = [np.stack([np.random.default_rng(seed).uniform(*bounds, size=(n_random, 4)) for seed, *bounds in zip(seeds, lo, hi)]),
+              np.array(grid) * np.stack([ymax, *[np.ones(len(Y))] * 3], axis=1)[:, None]]
+    if warm is not None:
+        starts.append(np.asarray(warm, dtype=np.float64)[:, None])
+    lo, hi = lo[:, None], hi[:, None]
+    P = np.clip(np.concatenate(starts, axis=1), lo, hi)
+    P, cost, lam = _levenberg_marquardt(P, t, ly, lo, hi, np.full(P.shape[:2], 1e-2), iters)
     # second phase: polish the three best starts until they stop improving
-    top = np.argsort(cost)[:3]
-    P, cost, _ = _levenberg_marquardt(P[top], t, ly, lo, hi, lam[top], polish_iters, patience=6)
-    best = int(np.nanargmin(cost))
-    return P[best], float(cost[best])
+    top = np.argsort(cost, axis=1)[:, :3]
+    P, cost, _ = _levenberg_marquardt(np.take_along_axis(P, top[..., None], 1), t, ly, lo, hi, np.take_along_axis(lam, top, 1),
+                                      polish_iters, patience=6)
+    best = np.nanargmin(cost, axis=1)
+    every = np.arange(len(Y))
+    return P[every, best], cost[every, best]
+
+
+def _log_residuals(P, t, ly):
+    """The logistic part, 1 + f and the log residuals of every start."""
+    with np.errstate(over="ignore"):
+        s = 1.0 / (1.0 + np.exp(P[..., 1:2] * (P[..., 2:3] - t)))
+    f1 = P[..., 0:1] * s
+    f1 += P[..., 3:4] + 1.0
+    return s, f1, np.log(f1) - ly[:, None]
+
+
+def _steps(A, g, lam):
+    diag = np.einsum("...kk->...k", A)
+    damp = A + lam[..., None, None] * (diag[..., None] * np.eye(4) + 1e-12 * np.eye(4))
+    try:
+        return np.linalg.solve(damp, -g[..., None])[..., 0]
+    except np.linalg.LinAlgError:
+        if len(A) > 1:  # only the series with a singular matrix takes plain gradient steps
+            return np.concatenate([_steps(A[i:i + 1], g[i:i + 1], lam[i:i + 1]) for i in range(len(A))])
+        return -g / (np.maximum(diag, 1e-12) * (1 + lam[..., None]))
 
 
 def _levenberg_marquardt(P, t, ly, lo, hi, lam, iters, patience: int = 3):
-    """Projected Levenberg–Marquardt steps on the log residuals for every start at once."""
-    cost = _msle(P, t, ly)
-    stall = 0
+    """Projected Levenberg–Marquardt steps on the log residuals for every start of every series at once.
+
+    A series ends when none of its starts has gained for ``patience`` steps.
+    """
+    ends = P.copy(), np.empty(P.shape[:2]), lam.copy()
+    left, stall = np.arange(len(P)), np.zeros(len(P), dtype=int)
+    s, f1, r = _log_residuals(P, t, ly)
+    cost = np.einsum("bsn,bsn->bs", r, r) / len(t)
     for _ in range(iters):
-        M, b, a = P[:, 0:1], P[:, 1:2], P[:, 2:3]
-        s = _sigmoid(b * (t - a))
-        f = M * s + P[:, 3:4]
-        ds = s * (1.0 - s)
-        J = np.stack([s, M * ds * (t - a), -M * ds * b, np.ones_like(s)], axis=-1) / (1.0 + f)[..., None]
-        r = np.log1p(f) - ly
-        A = np.einsum("snk,snl->skl", J, J)
-        g = np.einsum("snk,sn->sk", J, r)
-        diag = np.einsum("skk->sk", A)
-        damp = A + (lam[:, None, None] * (diag[:, :, None] * np.eye(4) + 1e-12 * np.eye(4)))
-        try:
-            step = np.linalg.solve(damp, -g[..., None])[..., 0]
-        except np.linalg.LinAlgError:
-            step = -g / (np.maximum(diag, 1e-12) * (1 + lam[:, None]))
-        step = np.nan_to_num(step, nan=0.0, posinf=0.0, neginf=0.0)
+        M, b, late = P[..., 0:1], P[..., 1:2], t - P[..., 2:3]
+        slope = M * s * (1.0 - s) / f1
+        J = [s / f1, slope * late, -slope * b, 1.0 / f1]
+        A, g = np.empty((*cost.shape, 4, 4)), np.empty((*cost.shape, 4))
+        for i in range(4):
+            g[..., i] = np.einsum("bsn,bsn->bs", J[i], r)
+            for j in range(i + 1):
+                A[..., i, j] = A[..., j, i] = np.einsum("bsn,bsn->bs", J[i], J[j])
+        step = np.nan_to_num(_steps(A, g, lam), nan=0.0, posinf=0.0, neginf=0.0)
         trial = np.clip(P + step, lo, hi)
-        new_cost = _msle(trial, t, ly)
+        new = _log_residuals(trial, t, ly)
+        new_cost = np.einsum("bsn,bsn->bs", new[2], new[2]) / len(t)
         better = new_cost < cost
-        gain = float(np.max(np.where(better, (cost - new_cost) / np.maximum(cost, 1e-300), 0.0)))
-        P = np.where(better[:, None], trial, P)
-        cost = np.where(better, new_cost, cost)
+        gain = np.max(np.where(better, (cost - new_cost) / np.maximum(cost, 1e-300), 0.0), axis=1)
+        P[better], cost[better] = trial[better], new_cost[better]
+        for old, found in zip((s, f1, r), new):
+            old[better] = found[better]
         lam = np.clip(np.where(better, lam / 3.0, lam * 4.0), 1e-12, 1e12)
-        stall = stall + 1 if gain < 1e-10 else 0
-        if stall >= patience:
-            break
-    return P, cost, lam
+        stall = np.where(gain < 1e-10, stall + 1, 0)
+        ended = stall >= patience
+        if ended.any():
+            for end, now in zip(ends, (P, cost, lam)):
+                end[left[ended]] = now[ended]
+            left, stall, P, cost, lam, s, f1, r, ly, lo, hi = (v[~ended] for v in (left, stall, P, cost, lam, s, f1, r, ly, lo, hi))
+            if not len(left):
+                break
+    for end, now in zip(ends, (P, cost, lam)):
+        end[left] = now
+    return ends
 
 
 def r_squared(p: np.ndarray, t: np.ndarray, y: np.ndarray) -> float | None:
@@ -296,34 +326,36 @@ def track_growth(series: DataFrame, min_len: int = 20, n_random: int = 6, done:
     rows = (keyed.groupBy("level", "series_id", "done_m", "w_M", "w_b", "w_a", "w_c")
             .agg(F.sort_array(F.collect_list(F.struct("day", "value"))).alias("pts")))
 
-    def track_one(r) -> list[dict]:
-        level, sid = r["level"], r["series_id"]
-        days = [p["day"] for p in r["pts"]]
-        y_all = np.array([p["value"] for p in r["pts"]], dtype=np.float64)
-        done_m = 0 if pd.isna(r["done_m"]) else int(r["done_m"])
-        warm = np.array([r["w_M"], r["w_b"], r["w_a"], r["w_c"]], dtype=np.float64)
-        warm = warm if np.all(np.isfinite(warm)) else None
+    def track_together(several: list[dict]) -> list[dict]:
+        """The fits of several series, prefix length by prefix length."""
+        values = [np.array([p["value"] for p in r["pts"]], dtype=np.float64) for r in several]
+        first = [max(min_len, 0 if pd.isna(r["done_m"]) else int(r["done_m"]) + 1) for r in several]
+        warm = np.array([[r["w_M"], r["w_b"], r["w_a"], r["w_c"]] for r in several], dtype=np.float64)
         out = []
-        for m in range(max(min_len, done_m + 1), len(days) + 1):
+        for m in range(min(first), max(map(len, values)) + 1):
             t = np.arange(m, dtype=np.float64)
-            y = y_all[:m]
-            # every tenth prefix (and the first) also searches widely, so the warm chain can
-            # leave a poor basin found early in the series
-            wide = warm is None or (m - min_len) % 10 == 0
-            p, msle = fit_logistic(t, y, seed_for(level, sid, m), n_random=100 if wide else n_random, warm=warm,
-                                   iters=30, polish_iters=30)
-            warm = p
-            out.append({"level": level, "series_id": sid, "end_day": days[m - 1], "m": m,
-                        "peak": p[0], "growth": p[1], "days_to_inflection": p[2] - m, "c": p[3],
-                        "msle": msle, "r2": r_squared(p, t, y), "doubling_days": doubling_days_np(p, m - 1)})
+            fitted = np.array([a <= m <= len(v) for a, v in zip(first, values)])
+            known = np.isfinite(warm).all(axis=1)
+            for now, warmed in ((np.nonzero(fitted & known)[0], True), (np.nonzero(fitted & ~known)[0], False)):
+                if not len(now):
+                    continue
+                # every tenth prefix (and the first) also searches widely, so the warm chain can
+                # leave a poor basin found early in the series
+                wide = not warmed or (m - min_len) % 10 == 0
+                seeds = [seed_for(several[i]["level"], several[i]["series_id"], m) for i in now]
+                found, errors = fit_logistics(t, np.stack([values[i][:m] for i in now]), seeds, 100 if wide else n_random,
+                                              warm[now] if warmed else None, iters=30, polish_iters=30)
+                warm[now] = found
+                for i, p, msle in zip(now, found, errors):
+                    out.append({"level": several[i]["level"], "series_id": several[i]["series_id"], "end_day": several[i]["pts"][m - 1]["day"],
+                                "m": m, "peak": p[0], "growth": p[1], "days_to_inflection": p[2] - m, "c": p[3], "msle": msle,
+                                "r2": r_squared(p, t, values[i][:m]), "doubling_days": doubling_days_np(p, m - 1)})
         return out
 
     def track(batches):
         for pdf in batches:
-            out = []
-            for r in pdf.to_dict("records"):
-                out.extend(track_one(r))
-            yield pd.DataFrame(out, columns=TRACK_SCHEMA.fieldNames())
+            for start in range(0, len(pdf), TOGETHER):
+                yield pd.DataFrame(track_together(pdf.iloc[start:start + TOGETHER].to_dict("records")), columns=TRACK_SCHEMA.fieldNames())
 
     ship_package(series.sparkSession)
     return spread(rows).mapInPandas(track, TRACK_SCHEMA)
