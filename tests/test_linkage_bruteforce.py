@@ -99,3 +99,30 @@ def test_spelling_equals_all_pairs(spark, sf001):
             close = sorted(k for k in known if levenshtein(t, k) == 1)
             want[t] = (close[0] if close else None, n)
     assert got == want
+
+
+def gazetteer_of(spark, entries):
+    return spark.createDataFrame([(i, k, a, 1, "z", 1, 45.0, 9.0) for i, k, a in entries],
+                                 "first_civic_id long, key string, address string, zone_id int, zone_name string, municipio int, lat double, lon double")
+
+
+def test_long_names_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(linkage, "LONG", 2)
+    streets = ["via", "rossi via", "mario rossi via", "anna mario rossi via", "anna bianchi mario rossi verdi via", "8 marzo 2001 via", "8 marzo 2001 della festa via"]
+    entries = [(i, " ".join(sorted(f"{s} {n}".split())), f"{s} {n}") for i, (s, n) in enumerate((s, n) for s in streets for n in (1, 2, 10, 30))]
+    keys = ["5 via", "9 rossi via", "mario rossi via", "12 anna rossi via", "3 anna carla mario rossi via", "anna bianchi mario neri rossi via", "8 2001", "2001 8 festa via",
+            "2001 30 8 marzo via", "10 2001 30 8", "10 2001 30 8 neri"]
+    queries = [(f"{k}/{a}", k, a) for k in keys for a in (k, "no number")]
+    got = linkage.token_overlap_match(spark.createDataFrame(queries, "qid string, key string, address string"), gazetteer_of(spark, entries))
+    want = brute_force(queries, entries)
+    assert {r.qid: (r.matched_address, round(r.score, 9)) for r in got.collect()} == want and len(want) > 10
+
+
+def test_common_words_do_not_multiply_queries_and_streets(spark, monkeypatch):
+    kept, written = [], linkage.materialize
+    monkeypatch.setattr(linkage, "materialize", lambda rows: kept.append(written(rows)) or kept[-1])
+    entries = [(i, f"{i} dei s{i} via", f"via dei s{i} {i}") for i in range(300)]
+    queries = spark.createDataFrame([(i, f"dei q{i} via", f"via dei q{i}") for i in range(300)], "qid int, key string, address string")
+    got = linkage.token_overlap_match(queries, gazetteer_of(spark, entries)).collect()
+    assert len(got) == 300 and {r.matched_address for r in got} == {"via dei s149 149"}
+    assert sum(rows.count() for rows in kept) < 20 * 300
