@@ -51,3 +51,10 @@ def test_compared_places_do_not_grow_with_their_number(spark, monkeypatch):
                                                 "id int, lat double, lon double") for _ in range(2))
         spatial.nearest_place(points, places.withColumnRenamed("id", "place"), "id", "place").count()
     assert seen[1] <= nearest.FEW * 5000 and seen[1] < 30 * seen[0]
+
+
+def test_small_rows_are_still_compared_in_many_tasks(spark):
+    places = spark.range(3).selectExpr("id AS place", "45.4 + id / 100 AS lat", "9.1D AS lon")
+    points = spark.range(50).selectExpr("id", "45.4 + id / 1000 AS lat", "9.1D AS lon")
+    plan = spatial.nearest_place(points, places, "id", "place")._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan  # the one kind of shuffle that adaptive execution leaves as it is
