@@ -267,6 +267,24 @@ def test_rare_words_take_the_class_of_their_contexts(spark, monkeypatch):
     assert all(math.isclose(found[0][i], found[1][i]) for i in (1, 2))
 
 
+def test_scored_documents_are_classified_once(spark, monkeypatch, tmp_path):
+    rows = [(i, t) for i, t in enumerate([*made_up_texts(60, 12), None, ""])]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(class_model, "WORD_ITEMS", 20)
+    calls, classify = [], class_model.classify
+    monkeypatch.setattr(class_model, "classify", lambda *given: calls.append(1) or classify(*given))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")  # so that a word's neighbours come in several batches
+    try:
+        found = {r.doc_id: r for r in class_model.scored_documents(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(calls) == 1 and len(found) == len(rows)
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    model = class_model.fit(docs.where(docs.doc_id.isin([i for i, r in found.items() if not r.held_out])))
+    for r in class_model.score(docs, model).collect():
+        assert math.isclose(r.score, found[r.doc_id].score) and math.isclose(r.base_score, found[r.doc_id].base_score)
+
+
 def test_exchange_groups_items_that_behave_alike():
     pairs = np.zeros((6, 6))
     pairs[np.ix_([0, 2, 4], [1, 3, 5])] = 50

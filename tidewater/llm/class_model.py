@@ -31,12 +31,13 @@ FREQUENT = 200_000
 
 @dataclass
 class ClassModel:
-    """``item_class[i]`` is the class of item i; ``log_step`` and ``log_size`` are log10 of P(class | class before)
+    """``item_class[i]`` is the class of item i; ``words`` has one more than each class's words; ``log_step`` and ``log_size`` are log10 of P(class | class before)
     and of the words' denominator in a class. ``frequent`` numbers the frequent words, with their training ``counts`` and
     ``classes`` (and one more for words not in it); ``rare`` is a table of the other training words' ``n`` and ``class``."""
 
     items: dict[str, int]
     item_class: np.ndarray
+    words: np.ndarray
     log_step: np.ndarray
     log_size: np.ndarray
     frequent: dict[str, int]
@@ -153,41 +154,62 @@ def log_steps(steps: np.ndarray) -> np.ndarray:
     return np.log10((steps + share) / (steps.sum(1, keepdims=True) + 1))
 
 
-def count_neighbours(docs: DataFrame, items: dict[str, int], own: np.ndarray) -> DataFrame:
-    """``word``, ``near``, ``n``: how often each class precedes (its number) or follows (``CLASSES`` more) each word."""
+def count_neighbours(docs: DataFrame, items: dict[str, int], own: np.ndarray, clustered: dict[str, int]) -> DataFrame:
+    """``word``, ``near``: how often each class precedes (its number) or follows (``CLASSES`` more) each word not in ``clustered``.
+
+    A word has a row for each slice of text that holds it. ``near`` packs 64-bit integers: ``2 * CLASSES`` times how often, plus the number.
+    """
 
     def count(batches):
         for batch in batches:
             for part in slices(batch):
                 coded, ends = words(part.column("text"))
-                found = pa.concat_arrays([coded.dictionary, pa.array([END], coded.dictionary.type)])
+                found = [*coded.dictionary.to_pylist(), END]
                 code = np.insert(coded.indices.to_numpy().astype(np.int64), ends[1:], len(found) - 1)
-                kind = own[item_numbers(found.to_pylist(), items)][code]
+                kind = own[item_numbers(found, items)][code]
                 before, after = np.roll(kind, 1), np.roll(kind, -1)  # each text ends with, and so the next one follows, an end
-                near, n = np.unique(np.concatenate([code * 2 * CLASSES + before, (code * 2 + 1) * CLASSES + after]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([found.take(pa.array(near // (2 * CLASSES))), pa.array((near % (2 * CLASSES)).astype(np.int32)), pa.array(n)],
-                                                 names=["word", "near", "n"])
+                free = np.array([w not in clustered for w in found])[code]
+                code, before, after = code[free], before[free], after[free]
+                pairs, n = np.unique(np.concatenate([code * 2 * CLASSES + before, (code * 2 + 1) * CLASSES + after]), return_counts=True)
+                code, near = pairs // (2 * CLASSES), pairs % (2 * CLASSES) + n * 2 * CLASSES
+                starts = np.flatnonzero(np.diff(code, prepend=-1))
+                packed = pa.BinaryArray.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer((np.append(starts, len(code)) * 8).astype(np.int32)),
+                                                                                pa.py_buffer(near.astype(np.int64))])
+                yield pa.RecordBatch.from_arrays([coded.dictionary.take(pa.array(code[starts])).cast(pa.string()), packed], names=["word", "near"])
 
-    return docs.select("text").mapInArrow(count, "word string, near int, n long").groupBy("word", "near").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "word string, near binary")
 
 
-def choose_classes(neighbours: DataFrame, clustered: dict[str, int], steps: np.ndarray) -> DataFrame:
-    """``word``, ``n``, ``class``: that in ``clustered``, or else the one that makes the word's neighbours and itself most likely."""
+def choose_classes(neighbours: DataFrame, steps: np.ndarray) -> DataFrame:
+    """``word``, ``n``, ``class``: the class that makes the word's neighbours and itself most likely."""
     log_step, log_size = log_steps(steps), np.log10(steps.sum(0) + 1)
     fits = np.concatenate([log_step, log_step.T])
 
+    def chosen(found: list[str], near: np.ndarray) -> pa.RecordBatch:
+        n = near[:, :CLASSES].sum(1)
+        best = (near @ fits - n[:, None] * log_size).argmax(1)
+        return pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(n.astype(np.int64)), pa.array(best.astype(np.int32))], names=["word", "n", "class"])
+
     def choose(batches):
+        last, last_near = [], np.empty((0, 2 * CLASSES))  # the word whose rows may go on in the next batch
         for batch in batches:
-            near = np.zeros((batch.num_rows, 2 * CLASSES))
-            row = pc.list_parent_indices(batch.column("near")).to_numpy()
-            near[row, pc.list_flatten(batch.column("near")).to_numpy()] = pc.list_flatten(batch.column("times")).to_numpy()
-            n = near[:, :CLASSES].sum(1)
-            best = (near @ fits - n[:, None] * log_size).argmax(1).tolist()
-            kind = [clustered.get(w, c) for w, c in zip(batch.column("word").to_pylist(), best)]
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(n.astype(np.int64)), pa.array(kind, pa.int32())], names=["word", "n", "class"])
-
-    by_word = neighbours.groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("x"))  # two for each class at most
-    return by_word.select("word", F.col("x.near").alias("near"), F.col("x.n").alias("times")).mapInArrow(choose, "word string, n long, class int")
+            if not batch.num_rows:
+                continue
+            word, near = batch.column("word"), batch.column("near")
+            first = np.append(True, pc.not_equal(word[1:], word[:-1]).to_numpy(zero_copy_only=False))
+            row = np.repeat(np.cumsum(first) - 1, pc.binary_length(near).to_numpy() // 8)
+            number = np.frombuffer(b"".join(near.to_pylist()), np.int64)
+            found = word.filter(pa.array(first)).to_pylist()
+            counts = np.bincount(row * 2 * CLASSES + number % (2 * CLASSES), number // (2 * CLASSES), len(found) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+            if last == found[:1]:
+                counts[0] += last_near[0]
+            else:
+                found, counts = last + found, np.concatenate([last_near, counts])
+            last, last_near = found[-1:], counts[-1:]
+            yield chosen(found[:-1], counts[:-1])
+        yield chosen(last, last_near)
+
+    return neighbours.repartition("word").sortWithinPartitions("word").mapInArrow(choose, "word string, n long, class int")
 
 
 def classify(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -251,9 +273,8 @@ def count_steps(classified: DataFrame) -> np.ndarray:
     return steps.reshape(CLASSES, CLASSES)
 
 
-def fit(docs: DataFrame) -> ClassModel:
-    """Learn from the column ``text`` of ``docs``. Without rows all words are unknown."""
-    docs = placed(docs)
+def fit_classes(docs: DataFrame) -> ClassModel:
+    """A model that knows the words of the placed ``docs`` and their classes, but not yet how these follow each other."""
     counts = stored(count_words(docs), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = most_frequent(counts, FREQUENT)
@@ -266,29 +287,60 @@ def fit(docs: DataFrame) -> ClassModel:
     own = exchange(pairs, CLASSES, ROUNDS)
     member = np.eye(CLASSES)[own]
     clustered = {w: int(own[items[w]]) for w in names}
-    known = stored(choose_classes(count_neighbours(docs, items, own), clustered, member.T @ pairs @ member), "word-classes")
+    chosen = choose_classes(count_neighbours(docs, items, own, clustered), member.T @ pairs @ member)
+    given = docs.sparkSession.createDataFrame(list(clustered.items()), "word string, class int")
+    known = stored(chosen.unionByName(counts.join(F.broadcast(given), "word")), "word-classes")
     is_frequent = F.col("n") >= min(frequent.values(), default=1 << 62)
     found = known.filter(is_frequent).toArrow()
     texts = counts.filter(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    model = ClassModel(items, own, np.empty(0), np.empty(0), {w: i for i, w in enumerate(found["word"].to_pylist())},
-                       np.append(found["n"].to_numpy(), 0), np.append(found["class"].to_numpy(), 0), known.filter(~is_frequent), texts, tokens, distinct)
-    steps = count_steps(classify(with_rows(docs, "text"), model))
-    sizes = steps.sum(0) + 1
+    sizes = np.ones(CLASSES)
     for r in known.groupBy("class").count().collect():
         sizes[r["class"]] += r["count"]
-    model.log_step, model.log_size = log_steps(steps), np.log10(sizes)
+    return ClassModel(items, own, sizes, np.empty(0), np.empty(0), {w: i for i, w in enumerate(found["word"].to_pylist())},
+                       np.append(found["n"].to_numpy(), 0), np.append(found["class"].to_numpy(), 0), known.filter(~is_frequent), texts, tokens, distinct)
+
+
+def fit_steps(classified: DataFrame, model: ClassModel) -> None:
+    """Complete a model of ``fit_classes`` by the same texts, as ``classify`` gives them."""
+    steps = count_steps(classified)
+    model.log_step, model.log_size = log_steps(steps), np.log10(steps.sum(0) + model.words)
+
+
+def fit(docs: DataFrame) -> ClassModel:
+    """Learn from the column ``text`` of ``docs``. Without rows all words are unknown."""
+    docs = placed(docs)
+    model = fit_classes(docs)
+    fit_steps(classify(with_rows(docs, "text"), model), model)
     return model
 
 
+def classify_rows(docs: DataFrame, model: ClassModel) -> DataFrame:
+    """What ``classify`` gives for ``docs``, with their columns but ``text`` and those that scores replace in ``doc``."""
+    others = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "base_score", "score")]
+    return classify(with_rows(docs, F.struct(*others).alias("doc"), "text"), model)
+
+
 def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     """``docs`` without ``text``, with ``n_tokens``, ``n_known`` and log10 probabilities of each text.
 
     ``base_score`` is that of single tokens with one added to each count, ``score`` the class
     model's. A null text counts as empty: just its end.
     """
-    others = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "base_score", "score")]
+    return score_classified(classify_rows(docs, model), model)
+
+
+def fit_and_score(docs: DataFrame, learned: str) -> tuple[ClassModel, DataFrame]:
+    """``fit`` on the rows of ``docs`` whose column ``learned`` is true, and ``score`` of all rows; texts are classified once for both."""
+    docs = placed(docs)
+    model = fit_classes(docs.filter(learned))
+    classified = stored(classify_rows(docs, model), "classified")
+    fit_steps(classified.filter(F.col("doc")[learned]), model)
+    return model, score_classified(classified, model)
+
+
+def score_classified(classified: DataFrame, model: ClassModel) -> DataFrame:
+    """The scores of ``score`` from what ``classify_rows`` gives."""
     log_step, log_size = model.log_step, model.log_size
-    classified = classify(with_rows(docs, F.struct(*others).alias("doc"), "text"), model)
     kept = [f for f in classified.schema if f.name in ("doc", "n_tokens", "n_known", "counted")]
 
     def add(batches):
@@ -306,7 +358,7 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's log10 probability, by a model of the documents that aren't held out (six of seven)."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    docs = table(spark, root, "documents").select("doc_id", held_out.alias("held_out"), "text")
-    model = fit(docs.filter(~F.col("held_out")))
-    return score(docs, model).select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
-                                     "base_score", "score")
+    docs = table(spark, root, "documents").select("doc_id", (~held_out).alias("learned"), "text")
+    model, scored = fit_and_score(docs, "learned")
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+                         "base_score", "score")
